@@ -150,7 +150,7 @@ def histogram_quantiles(bucket_rates: DataFrame, by: Sequence[str], quantiles: S
 
     def quantile(q: float) -> Column:
         rank = F.lit(q) * total
-        hit = F.element_at(F.filter("_c", lambda x: x["c"] >= rank), 1)
+        hit = F.try_element_at(F.filter("_c", lambda x: x["c"] >= rank), F.lit(1))
         idx = hit["i"]
         prev = F.when(idx > 1, F.element_at("_c", idx - 1))
         lower = F.coalesce(prev["le"], F.lit(0.0))
