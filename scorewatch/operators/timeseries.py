@@ -156,7 +156,7 @@ def histogram_quantiles(bucket_rates: DataFrame, by: Sequence[str], quantiles: S
         lower = F.coalesce(prev["le"], F.lit(0.0))
         prev_c = F.coalesce(prev["c"], F.lit(0.0))
         interp = lower + (hit["le"] - lower) * (rank - prev_c) / (hit["c"] - prev_c)
-        value = F.when(hit["le"] == F.lit(float("inf")), F.element_at(finite, -1)["le"]).otherwise(interp)
+        value = F.when(hit["le"] == F.lit(float("inf")), F.try_element_at(finite, F.lit(-1))["le"]).otherwise(interp)
         return F.when(total > 0, value)
 
     cols = [quantile(q).alias(f"p{round(q * 100):d}") for q in quantiles]
