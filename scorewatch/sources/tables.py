@@ -73,16 +73,26 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
+# Read-side token for a quoted empty field; it cannot occur in text, and is
+# turned back into the empty string after parsing.
+_EMPTY_TOKEN = "\u0000"
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, infer: bool = False) -> DataFrame:
     """Read every CSV file of folder `path` with the declared `schema`.
 
-    `infer=True` switches to header-driven type inference, for ad-hoc files
-    whose layout is not declared.
+    An unquoted empty field is null and a quoted one (``""``) the empty
+    string.  `infer=True` switches to header-driven type inference, for
+    ad-hoc files whose layout is not declared.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("emptyValue", "")
-    if infer:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+    reader = spark.read.options(**_CSV_OPTIONS).option("emptyValue", _EMPTY_TOKEN)
+    df = reader.option("inferSchema", "true").csv(path) if infer else reader.schema(schema).csv(path)
+    fixes = {
+        f.name: F.when(F.col(f.name) == F.lit(_EMPTY_TOKEN), F.lit("")).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    return df.withColumns(fixes)
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
