@@ -67,3 +67,36 @@ def latest_features(spark: SparkSession, root: str, store: str | None = None) ->
     feature_store.append_history(records, history)
     feature_store.publish_latest(spark, history, latest)
     return spark.read.parquet(latest)
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the reports return.
+FRAUD_RATE_BY_MERCHANT_SQL = """
+SELECT CASE WHEN merchant_category IN ('grocery', 'electronics', 'travel', 'gas', 'restaurant', 'online')
+            THEN merchant_category ELSE 'unknown' END AS merchant_category,
+       CAST(COUNT(*) AS BIGINT) AS total_transactions,
+       CAST(SUM(is_fraud) AS BIGINT) AS fraud_count,
+       CAST(ROUND(100.0 * SUM(is_fraud) / COUNT(*), 2) AS DOUBLE) AS fraud_rate_pct
+FROM card_txns
+GROUP BY 1
+ORDER BY fraud_rate_pct DESC
+"""
+
+LABEL_SUMMARY_SQL = """
+SELECT CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST(COUNT(is_fraud) AS BIGINT) AS labelled_rows,
+       CAST(COUNT(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count,
+       CASE WHEN COUNT(is_fraud) = 0 THEN NULL
+            ELSE CAST(COUNT(*) FILTER (WHERE is_fraud = 1) AS DOUBLE) / COUNT(is_fraud) END AS fraud_rate
+FROM card_txns
+"""
+
+MERCHANT_VOCABULARY_SQL = """
+SELECT merchant_category AS category,
+       'merchant_' || merchant_category AS column_name,
+       CAST(COUNT(*) AS BIGINT) AS n_rows,
+       merchant_category IN ('grocery', 'electronics', 'travel', 'gas', 'restaurant', 'online') AS known
+FROM card_txns
+WHERE merchant_category IS NOT NULL
+GROUP BY 1
+ORDER BY 1
+"""

@@ -116,3 +116,12 @@ def notify(changes: DataFrame, alarm: str, path: str) -> None:
         *[c for c in changes.columns],
         F.format_string("%s is now %s", F.lit(alarm), F.col("state")).alias("message"),
     ).write.mode("append").parquet(os.path.join(path, alarm))
+
+
+# Reference SQL (DuckDB dialect) for the series selector: equality and fully anchored regex, null as ''.
+SELECT_SERIES_SQL = """
+SELECT * FROM metric_samples
+WHERE name = 'http_requests_total'
+  AND regexp_full_match(coalesce(status, ''), '5..')
+  AND coalesce(namespace, '') = 'production'
+"""

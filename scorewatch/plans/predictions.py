@@ -83,3 +83,24 @@ def partitioned_log_copy(spark: SparkSession, root: str, out: str | None = None)
     out = out or scratch_dir(spark, "prediction-log")
     _log(spark, root).write.mode("overwrite").partitionBy("log_date").parquet(os.path.join(out))
     return out
+
+
+# Reference SQL (DuckDB dialect) for the prediction-log panels; repeated prediction ids count once.
+FLAGGED_COUNT_SQL = """
+WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+       CAST(COUNT(*) AS BIGINT) AS n_predictions,
+       CAST(COUNT(*) FILTER (WHERE fraud_probability >= 0.5) AS BIGINT) AS n_flagged
+FROM p GROUP BY 1
+"""
+
+CANARY_COMPARISON_SQL = """
+WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1)
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+       coalesce(variant, 'unknown') AS variant,
+       CAST(COUNT(*) AS BIGINT) AS n_predictions,
+       CAST(COUNT(*) FILTER (WHERE fraud_probability >= 0.5) AS BIGINT) AS n_flagged,
+       CAST(COUNT(*) FILTER (WHERE fraud_probability >= 0.5) AS DOUBLE) / COUNT(*) AS flagged_rate,
+       AVG(fraud_probability) AS mean_probability
+FROM p GROUP BY 1, 2
+"""
