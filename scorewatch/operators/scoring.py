@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorewatch.functions import requests as rq
 from scorewatch.schemas import MERCHANTS, MODEL_INPUTS
@@ -36,64 +37,59 @@ FIXED_MODEL_WEIGHTS = {
 RETENTION_SECONDS = 30 * 24 * 3600
 
 
-def _field_checks(names: list[str], numbers: set[str], lenient: Column) -> Column:
-    """Per field (in `names` order): struct(name, status, value) with status 0 ok, 1 missing, 2 invalid.
-
-    Runs as one higher-order function over the body's key/value map, so the
-    generated code does not grow with the number of fields.
-    """
-    body = F.col("_fields")
-
-    def check(n: Column) -> Column:
-        v = F.try_element_at(body, n)
-        t = F.schema_of_variant(v)
-        is_number = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-        text = F.trim(F.try_variant_get(v, "$", "string"))
-        d = (
-            F.when(is_number, F.try_variant_get(v, "$", "double"))
-            .when(t == "STRING", F.when(text.rlike(rq.NUMERIC_TEXT), text.try_cast("double")))
-        )
-        integral = (d == F.floor(d)) & (F.abs(d) < F.lit(2.0**31))
-        is_num_field = F.array_contains(F.array(*[F.lit(x) for x in sorted(numbers)]), n)
-        good = F.when(is_num_field, d.isNotNull()).otherwise(d.isNotNull() & integral)
-        optional = n.startswith("merchant_")
-        status = (
-            F.when(v.isNull() & ~optional & ~lenient, F.lit(1))
-            .when(v.isNull(), F.lit(0))
-            .when(good, F.lit(0))
-            .otherwise(F.lit(2))
-        )
-        value = F.when(v.isNull(), F.lit(0.0)).when(good, d)
-        return F.struct(n.alias("name"), status.alias("status"), value.alias("value"))
-
-    return F.transform(F.array(*[F.lit(n) for n in names]), check)
+def _numeric_text(text: Column) -> Column:
+    """The double value of JSON text that is a plain decimal number, else null."""
+    t = F.trim(text)
+    return F.when(t.rlike(rq.NUMERIC_TEXT), t.try_cast("double"))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add `valid`, `reason` and the 16 typed inputs (null on refused rows).
 
     The body must be a JSON object ('malformed_json').  Numbers accept a JSON
-    number or numeric text; integers also need an integral value.  The first
-    failing field, in check order, gives 'missing:FIELD' or 'invalid:FIELD';
-    on the lenient endpoint an absent field is 0, and optional merchant
-    flags are 0 when absent everywhere.
+    number or numeric text; integers also need an integral value.  Null,
+    booleans, other text, arrays and objects are refused.  The first failing
+    field, in check order, gives 'missing:FIELD' or 'invalid:FIELD'; on the
+    lenient endpoint an absent field is 0, and optional merchant flags are 0
+    when absent everywhere.
+
+    The body is parsed once into a struct of the fields as JSON text (numbers
+    and strings both become their text, which is all the lenient rules need)
+    and once for its key list, which tells an absent key from a JSON null.
+    Every check is a plain column expression.
     """
     names = REQUIRED_NUMBERS + REQUIRED_INTEGERS + OPTIONAL_INTEGERS
-    lenient = F.col("endpoint") == LENIENT_ENDPOINT
-    parsed = requests.withColumn(
-        "_fields", F.try_variant_get(rq.parse_object(F.col("body")), "$", "map<string,variant>")
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    parsed = requests.select(
+        "*",
+        F.json_object_keys(F.col("body")).alias("_keys"),
+        F.from_json(F.col("body"), text_schema).alias("_f"),
     )
-    checked = parsed.withColumn("_checks", _field_checks(names, set(REQUIRED_NUMBERS), lenient))
-    failed = F.try_element_at(F.filter("_checks", lambda c: c["status"] != 0), F.lit(1))
-    reason = (
-        F.when(F.col("_fields").isNull(), F.lit("malformed_json"))
-        .when(failed.isNotNull(), F.concat(F.when(failed["status"] == 1, F.lit("missing:")).otherwise(F.lit("invalid:")), failed["name"]))
+    numbers = parsed.select(
+        "*",
+        *[F.array_contains(F.col("_keys"), F.lit(n)).alias(f"_p_{n}") for n in names],
+        *[_numeric_text(F.col("_f").getField(n)).alias(f"_n_{n}") for n in names],
     )
-    out = checked.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    position = {n: i + 1 for i, n in enumerate(names)}
+    lenient = F.col("endpoint") == LENIENT_ENDPOINT
+    checks: list[tuple[Column, str]] = [(F.col("_keys").isNull(), "malformed_json")]
+    values: dict[str, Column] = {}
+    for name in names:
+        present = F.col(f"_p_{name}")
+        number = F.col(f"_n_{name}")
+        if name in REQUIRED_NUMBERS:
+            good = number.isNotNull()
+        else:
+            good = number.isNotNull() & (number == F.floor(number)) & (F.abs(number) < F.lit(2.0**31))
+        if name not in OPTIONAL_INTEGERS:
+            checks.append((~present & ~lenient, f"missing:{name}"))
+        checks.append((present & ~F.coalesce(good, F.lit(False)), f"invalid:{name}"))
+        values[name] = F.when(~present, F.lit(0.0)).otherwise(number)
+    reason = F.lit(None).cast("string")
+    for cond, label in reversed(checks):
+        reason = F.when(cond, F.lit(label)).otherwise(reason)
+    out = numbers.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     cols = [
-        F.when(F.col("valid"), F.element_at("_checks", position[c])["value"]).cast("double" if c in REQUIRED_NUMBERS else "int").alias(c)
-        for c in MODEL_INPUTS
+        F.when(F.col("valid"), values[c]).cast("double" if c in REQUIRED_NUMBERS else "int").alias(c) for c in MODEL_INPUTS
     ]
     return out.select(*requests.columns, "valid", "reason", *cols)
 

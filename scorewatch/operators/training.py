@@ -90,36 +90,41 @@ def newton_polish(
     coefficients: Sequence[float],
     label_col: str = "_label",
     weight_col: str = "_weight",
-    steps: int = 8,
+    steps: int = 25,
 ) -> tuple[float, list[float]]:
     """Newton steps on sum(w * logloss) + |beta|^2 / 2 (intercept unpenalised).
 
-    Each step is one aggregation pass that sums the gradient (d + 1 values)
-    and the Hessian ((d + 1)(d + 2) / 2 values) over the executors; the small
-    linear solve runs on the driver.  Starting from L-BFGS, a few steps reach
-    the unique minimiser to machine precision.
+    Each step is one pass in which every partition sums its gradient and
+    Hessian with NumPy (as MLlib's own gradient aggregation does per task)
+    and returns one row; only (d + 1)^2 numbers per partition reach the
+    driver, where the small linear solve runs.  Starting from L-BFGS, a few
+    steps reach the unique minimiser to machine precision.
     """
     d = len(inputs)
+    cols = list(inputs)
+    frame = data.select(*[F.col(c).cast("double") for c in cols], F.col(label_col).cast("double").alias("_y"), F.col(weight_col).cast("double").alias("_w"))
     beta = np.array([intercept, *coefficients], dtype=float)
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in inputs]
-    y = F.col(label_col).cast("double")
-    w = F.col(weight_col)
     for _ in range(steps):
-        z = F.lit(float(beta[0]))
-        for j in range(1, d + 1):
-            z = z + F.lit(float(beta[j])) * xs[j]
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-        frame = data.select(*[x.alias(f"_x{j}") for j, x in enumerate(xs)], prob.alias("_p"), y.alias("_y"), w.alias("_w"))
-        r = F.col("_w") * (F.col("_p") - F.col("_y"))
-        h = F.col("_w") * F.col("_p") * (F.lit(1.0) - F.col("_p"))
-        aggs = [F.sum(r * F.col(f"_x{j}")).alias(f"g{j}") for j in range(d + 1)]
-        aggs += [F.sum(h * F.col(f"_x{j}") * F.col(f"_x{k}")).alias(f"h{j}_{k}") for j in range(d + 1) for k in range(j, d + 1)]
-        row = frame.agg(*aggs).first()
-        grad = np.array([row[f"g{j}"] for j in range(d + 1)])
-        hess = np.zeros((d + 1, d + 1))
-        for j in range(d + 1):
-            for k in range(j, d + 1):
-                hess[j, k] = hess[k, j] = row[f"h{j}_{k}"]
+        current = beta.copy()
+
+        def partial_sums(batches, current=current):
+            import pandas as pd
+
+            grad = np.zeros(d + 1)
+            hess = np.zeros((d + 1, d + 1))
+            for pdf in batches:
+                x = np.column_stack([np.ones(len(pdf)), pdf[cols].to_numpy(dtype=float)])
+                y = pdf["_y"].to_numpy(dtype=float)
+                w = pdf["_w"].to_numpy(dtype=float)
+                p = 1.0 / (1.0 + np.exp(-(x @ current)))
+                grad += x.T @ (w * (p - y))
+                hess += (x * (w * p * (1.0 - p))[:, None]).T @ x
+            yield pd.DataFrame({"stats": [np.concatenate([grad, hess.ravel()]).tolist()]})
+
+        parts = frame.mapInPandas(partial_sums, "stats array<double>").collect()
+        total = np.sum([np.array(r["stats"]) for r in parts], axis=0)
+        grad = total[: d + 1].copy()
+        hess = total[d + 1 :].reshape(d + 1, d + 1)
         grad[1:] += beta[1:]
         hess[1:, 1:] += np.eye(d)
         step = np.linalg.solve(hess, grad)
@@ -145,7 +150,16 @@ class LinearLogit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def gbt_estimator(rounds: int = 200, depth: int = 5, step: float = 0.1, seed: int = 42) -> GBTClassifier:
+def gbt_estimator(
+    rounds: int = 200, depth: int = 5, step: float = 0.1, seed: int = 42, min_leaf_rows: int = 10
+) -> GBTClassifier:
+    """Boosted trees on log-loss.
+
+    `min_leaf_rows` stands in for XGBoost's regularisation (a minimum hessian
+    per leaf and an L2 penalty on leaf values), which Spark's first-order
+    boosting lacks: without it a depth-5 tree isolates single positives
+    weighted 45 and the model generalises poorly.
+    """
     return GBTClassifier(
         featuresCol="_features",
         labelCol="_label",
@@ -156,6 +170,7 @@ def gbt_estimator(rounds: int = 200, depth: int = 5, step: float = 0.1, seed: in
         seed=seed,
         lossType="logistic",
         checkpointInterval=10,
+        minInstancesPerNode=min_leaf_rows,
     )
 
 
@@ -181,7 +196,7 @@ def fit_candidate(
     if model_type == "logistic_regression":
         data = balanced_weights(data, label_col).cache()
         n = data.count()
-        warm = logistic_estimator(n, max_iter=200, tol=1e-8).fit(data)
+        warm = logistic_estimator(n, max_iter=15, tol=1e-6).fit(data)
         b0, coefs = newton_polish(data, inputs, warm.intercept, warm.coefficients.toArray().tolist())
         data.unpersist()
         return LinearLogit(b0, coefs, list(inputs))
