@@ -260,7 +260,7 @@ def severity_band(value: Column, yellow: float = 0.1, red: float = 0.25) -> Colu
 
 def write_baseline_document(baseline: DataFrame, path: str) -> None:
     """Write the baseline as a JSON document: one object per feature with its bin edges and shares."""
-    baseline.coalesce(1).write.mode("overwrite").json(path)
+    baseline.coalesce(1).write.json(path)
 
 
 def read_baseline_document(spark: SparkSession, path: str) -> DataFrame:

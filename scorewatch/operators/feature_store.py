@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.sources import tables
+
 ISO_8601 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 
 RECORD_FEATURES = [
@@ -50,6 +52,11 @@ def append_history(records: DataFrame, history_path: str) -> None:
     records.write.mode("append").parquet(history_path)
 
 
-def publish_latest(spark: SparkSession, history_path: str, latest_path: str) -> None:
-    """Rebuild the latest-per-id table from the whole history into `latest_path` (a different folder)."""
-    latest_per_id(spark.read.parquet(history_path)).write.mode("overwrite").parquet(latest_path)
+def publish_latest(spark: SparkSession, history_path: str, latest_path: str) -> str:
+    """Publish the latest-per-id table of the whole history as a new snapshot of `latest_path`.
+
+    Readers take the newest snapshot; the history is only read, never rewritten.
+    """
+    snapshot = tables.new_snapshot(latest_path)
+    latest_per_id(spark.read.parquet(history_path)).write.parquet(snapshot)
+    return snapshot

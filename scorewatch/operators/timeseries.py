@@ -52,11 +52,18 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def last_sample_micros(samples: DataFrame) -> int | None:
+    """Epoch microseconds of the newest non-NaN sample (one scalar to the driver)."""
+    clean = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    return clean.agg(F.max(_micros(F.col("ts")))).first()[0]
+
+
 def counter_rate(
     samples: DataFrame,
     range_s: int = 300,
     step_s: int = 300,
     series: Sequence[str] = SERIES_KEYS,
+    last_us: int | None = None,
 ) -> DataFrame:
     """Per-second increase of each counter series at every step over (t - range, t].
 
@@ -65,16 +72,17 @@ def counter_rate(
     increase is extrapolated to the range edges: each gap is kept when under
     1.1 times the average sample spacing, else half a spacing, and with a
     positive increase the start gap is at most span * first / increase.
-    Times run from the first to the last sample; a range needs two samples.
-    Returns series labels, t and rate.
+    Times run from the first to the last sample (or to `last_us`, epoch
+    microseconds, when several selections share one time grid); a range
+    needs two samples.  Returns series labels, t and rate.
     """
     series = list(series)
     clean = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
     points = clean.groupBy(*series, "ts").agg(F.max("value").alias("value"))
-    bounds = points.agg(F.min(_micros(F.col("ts"))), F.max(_micros(F.col("ts")))).first()
-    if bounds[0] is None:
+    if last_us is None:
+        last_us = last_sample_micros(points)
+    if last_us is None:
         return points.select(*series, F.col("ts").alias("t"), F.lit(None).cast("double").alias("rate")).limit(0)
-    last_us = bounds[1]
     step_us, range_us = step_s * 1_000_000, range_s * 1_000_000
     copies = math.ceil(range_s / step_s)
     us = _micros(F.col("ts"))

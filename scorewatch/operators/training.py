@@ -246,7 +246,7 @@ class ModelBundle:
         if isinstance(self.model, LinearLogit):
             linear = {"intercept": self.model.intercept, "coefficients": self.model.coefficients}
         else:
-            self.model.write().overwrite().save(os.path.join(path, "model"))
+            self.model.write().save(os.path.join(path, "model"))
         meta = {
             "linear": linear,
             "model_type": self.model_type,
@@ -256,7 +256,7 @@ class ModelBundle:
             "run_id": self.run_id,
         }
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(json.dumps(meta),)], "bundle string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "bundle string").coalesce(1).write.text(
             os.path.join(path, "bundle")
         )
 

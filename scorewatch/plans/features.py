@@ -65,8 +65,7 @@ def latest_features(spark: SparkSession, root: str, store: str | None = None) ->
     history = os.path.join(store, "history")
     latest = os.path.join(store, "latest")
     feature_store.append_history(records, history)
-    feature_store.publish_latest(spark, history, latest)
-    return spark.read.parquet(latest)
+    return spark.read.parquet(feature_store.publish_latest(spark, history, latest))
 
 
 # Reference SQL (DuckDB dialect, tables as views by name) stating what the reports return.

@@ -42,7 +42,7 @@ def standardize(spark: SparkSession, root: str, out: str | None = None) -> DataF
     out = out or scratch_dir(spark, "scaler")
     spark.createDataFrame(
         [(c, m, s) for c, (m, s) in stats.items()], "input string, mean double, deviation double"
-    ).coalesce(1).write.mode("overwrite").parquet(out)
+    ).coalesce(1).write.parquet(out)
     scaled = ev.apply_scaler(rows, stats)
     return scaled.select("transaction_id", "is_fraud", *[F.col(c).cast("double") for c in MODEL_INPUTS])
 

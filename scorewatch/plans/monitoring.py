@@ -83,9 +83,13 @@ def flagged_rate(
     """
     samples = _samples(spark, root)
     flagged = flagged or {"name": FLAGGED_TOTAL}
+    # Both rates are evaluated on one time grid, up to the newest sample of either selection.
     requests = requests or {"name": REQUESTS_TOTAL, "equals": {"handler": "/predict"}}
-    num = ts.sum_rates(ts.counter_rate(ts.select_series(samples, **flagged), range_s, 300), [], "flagged_per_second")
-    den = ts.sum_rates(ts.counter_rate(ts.select_series(samples, **requests), range_s, 300), [], "predict_per_second")
+    num_samples = ts.select_series(samples, **flagged)
+    den_samples = ts.select_series(samples, **requests)
+    last = ts.last_sample_micros(num_samples.unionByName(den_samples))
+    num = ts.sum_rates(ts.counter_rate(num_samples, range_s, 300, last_us=last), [], "flagged_per_second")
+    den = ts.sum_rates(ts.counter_rate(den_samples, range_s, 300, last_us=last), [], "predict_per_second")
     joined = num.join(den, "t").where(F.col("predict_per_second") > 0)
     return joined.select("t", "flagged_per_second", "predict_per_second", (F.col("flagged_per_second") / F.col("predict_per_second")).alias("flagged_rate"))
 

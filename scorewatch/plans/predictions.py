@@ -30,36 +30,55 @@ def recent_predictions(
     return window.select("prediction_id", "ts", "fraud_probability", "variant", "log_date")
 
 
-def retention_rewrite(
-    spark: SparkSession, log_path: str, out_path: str, as_of: dt.datetime | int, staging: str | None = None
-) -> list:
-    """Drop expired rows from a log partitioned by log_date, rewriting only the partitions that lose rows.
-
-    The kept rows of those partitions are first written to a staging table,
-    then the partitions are replaced from it, so no path is overwritten
-    while the same plan reads it.  Returns the rewritten log dates.
+def retention_rewrite(spark: SparkSession, log_path: str, staging: str, as_of: dt.datetime | int) -> list:
+    """Stage the retained rows of every log_date partition that loses rows; return those log dates.
+
+    Only partitions with an expired row are read back and written, to the new
+    folder `staging` (partitioned by log_date); a partition whose rows all
+    expired is listed but has no staged rows.  The log itself is only read.
     """
     log = spark.read.parquet(log_path)
     cutoff = preds.to_micros(as_of) // 1_000_000
     losing = [r[0] for r in log.where(F.col("expires_at") < cutoff).select("log_date").distinct().collect()]
-    if not losing:
-        return []
-    staging = staging or scratch_dir(spark, "retention-staging")
-    keep = preds.unique_predictions(preds.retained(log.where(F.col("log_date").isin(losing)), as_of))
-    keep.write.mode("overwrite").partitionBy("log_date").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_date")
-        .parquet(out_path)
-    )
+    if losing:
+        keep = preds.unique_predictions(preds.retained(log.where(F.col("log_date").isin(losing)), as_of))
+        keep.write.partitionBy("log_date").parquet(staging)
     return losing
 
 
-def apply_retention(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_RETENTION_AS_OF) -> DataFrame:
-    """Logged predictions still inside their 30-day expiry at `as_of`, each prediction once."""
-    kept = preds.unique_predictions(preds.retained(_log(spark, root), as_of))
+def _replace_partitions(spark: SparkSession, table: str, staging: str, dates: list) -> None:
+    """Swap the staged log_date partitions into `table`, a log this job wrote in the same run.
+
+    Partitions with staged rows are replaced by a dynamic partition
+    overwrite; partitions whose rows all expired are removed.
+    """
+    staged_dates = set()
+    if os.path.isdir(staging) and any(d.startswith("log_date=") for d in os.listdir(staging)):
+        staged = spark.read.parquet(staging)
+        staged_dates = {r[0] for r in staged.select("log_date").distinct().collect()}
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(table)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for day in dates:
+        if day not in staged_dates:
+            folder = jvm.org.apache.hadoop.fs.Path(os.path.join(table, f"log_date={day.isoformat()}"))
+            folder.getFileSystem(conf).delete(folder, True)
+
+
+def apply_retention(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_RETENTION_AS_OF, out: str | None = None) -> DataFrame:
+    """Drop predictions past their expiry from a log partitioned by log_date, rewriting only the losing partitions.
+
+    The job first writes the log, partitioned by log_date, into a folder of
+    its own; the staged partitions are then swapped into that copy, so no
+    path is overwritten while the same plan reads it and nothing outside the
+    job's own output is removed.  Returns each kept prediction once.
+    """
+    out = out or scratch_dir(spark, "retention")
+    table = os.path.join(out, "prediction_log")
+    _log(spark, root).write.partitionBy("log_date").parquet(table)
+    losing = retention_rewrite(spark, table, os.path.join(out, "staging"), as_of)
+    _replace_partitions(spark, table, os.path.join(out, "staging"), losing)
+    kept = preds.unique_predictions(spark.read.parquet(table))
     return kept.select("prediction_id", "ts", "expires_at", "log_date", "fraud_probability")
 
 
@@ -81,7 +100,7 @@ def canary_comparison(spark: SparkSession, root: str) -> DataFrame:
 def partitioned_log_copy(spark: SparkSession, root: str, out: str | None = None) -> str:
     """Write the prediction log partitioned by log_date (the layout retention and the drift check prune on)."""
     out = out or scratch_dir(spark, "prediction-log")
-    _log(spark, root).write.mode("overwrite").partitionBy("log_date").parquet(os.path.join(out))
+    _log(spark, root).write.partitionBy("log_date").parquet(out)
     return out
 
 

@@ -58,7 +58,7 @@ def evaluation_job(spark: SparkSession, root: str, out: str | None = None, as_of
     listed = candidates.groupBy("experiment").agg(
         F.collect_list(F.struct("model_type", "run_id", "start_time", "roc_auc", "f1")).alias("candidates")
     )
-    report.join(listed, "experiment", "left").drop("metrics").write.mode("overwrite").json(os.path.join(out, "report"))
+    report.join(listed, "experiment", "left").drop("metrics").write.json(os.path.join(out, "report"))
     reg.winner_metric_points(best).write.mode("append").parquet(os.path.join(out, "metric_points"))
     reg.new_versions(report, _registry(spark, root), as_of).write.mode("append").parquet(os.path.join(out, "registry"))
     return report.select(

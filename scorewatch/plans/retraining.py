@@ -69,11 +69,11 @@ def retrain_on_drift(
         try:
             features = feature_job(spark, root, os.path.join(out, "features"))
             runs_path = os.path.join(out, "runs")
-            tables.read_table(spark, root, "training_runs").write.mode("overwrite").parquet(runs_path)
+            tables.read_table(spark, root, "training_runs").write.parquet(runs_path)
             models.train_candidates(spark, features, os.path.join(out, "models"), runs_path, experiment)
             runs = tables._conform(spark.read.parquet(runs_path), TRAINING_RUNS)
             registry_path = os.path.join(out, "registry")
-            tables.read_table(spark, root, "model_registry").write.mode("overwrite").parquet(registry_path)
+            tables.read_table(spark, root, "model_registry").write.parquet(registry_path)
             registry = tables._conform(spark.read.parquet(registry_path), MODEL_REGISTRY)
             best = reg.select_best(reg.latest_run_per_type(runs.where(F.col("experiment") == experiment)))
             evaluation = reg.evaluate_candidates(best, reg.current_champion(registry)).cache()

@@ -79,8 +79,8 @@ def batch_score_job(spark: SparkSession, root: str, out: str | None = None, bund
     predictions.write.mode("append").partitionBy("log_date").parquet(log_path)
     refused.write.mode("append").parquet(os.path.join(out, "quarantine"))
     log = spark.read.parquet(log_path)
-    preds.flagged_count(preds.unique_predictions(log)).write.mode("overwrite").parquet(os.path.join(out, "flagged_count"))
-    preds.score_histogram(preds.unique_predictions(log)).write.mode("overwrite").parquet(os.path.join(out, "score_histogram"))
+    preds.flagged_count(preds.unique_predictions(log)).write.parquet(tables.new_snapshot(os.path.join(out, "flagged_count")))
+    preds.score_histogram(preds.unique_predictions(log)).write.parquet(tables.new_snapshot(os.path.join(out, "score_histogram")))
     return log.select(
         "prediction_id", "request_id", "ts", "expires_at", "fraud_probability", "is_fraud", "variant", "log_date", *MODEL_INPUTS
     )

@@ -9,7 +9,9 @@ empty strings, NaN, quotes, tabs, newlines and surrounding spaces).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +65,7 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write `df` as headed CSV (no index column) into folder `path`."""
     (
         df.write.mode(mode)
@@ -95,11 +97,31 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, infer:
     return df.withColumns(fixes)
 
 
+SNAPSHOT_PREFIX = "snapshot="
+
+
+def new_snapshot(path: str) -> str:
+    """A new snapshot folder under table folder `path`; names sort by creation time."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return os.path.join(path, f"{SNAPSHOT_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_snapshot(path: str) -> str:
+    """The newest snapshot folder of table folder `path`, or `path` itself when it has none."""
+    if os.path.isdir(path):
+        snaps = sorted(d for d in os.listdir(path) if d.startswith(SNAPSHOT_PREFIX))
+        if snaps:
+            return os.path.join(path, snaps[-1])
+    return path
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read a features table: Parquet when the path ends in .parquet or holds Parquet parts, else CSV.
 
-    Every file of a folder is read, not only the first.
+    A table folder written by `write_features` is read at its newest
+    snapshot.  Every file of the folder is read, not only the first.
     """
+    path = latest_snapshot(path)
     if path.endswith(".csv"):
         return read_csv_table(spark, path, FEATURES)
     if path.endswith(".parquet") or not os.path.isdir(path) or any(
@@ -109,9 +131,15 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, FEATURES)
 
 
-def write_features(df: DataFrame, path: str) -> None:
-    """Write a features table as Parquet, replacing the previous output."""
-    df.write.mode("overwrite").parquet(path)
+def write_features(df: DataFrame, path: str) -> str:
+    """Write a features table as Parquet; the new snapshot replaces the previous output for readers.
+
+    Earlier snapshots are left in place (nothing is deleted); returns the new
+    snapshot folder.
+    """
+    snapshot = new_snapshot(path)
+    df.write.parquet(snapshot)
+    return snapshot
 
 
 def register_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:

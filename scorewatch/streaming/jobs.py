@@ -3,9 +3,10 @@
 Sources are file streams with declared schemas.  Stateless scoring writes
 to exactly-once file sinks with checkpoints.  The stateful jobs do not keep
 their aggregates in streaming state with a watermark, because late rows
-must never be dropped: each micro-batch instead writes its partial counts
-(or binned rows) to a folder named by its batch id, replacing it on replay,
-so a restart from the checkpoint neither loses nor double counts a batch.
+must never be dropped: each micro-batch instead appends its partial counts
+(or rows) under a folder named by its batch id, and readers keep one
+attempt per batch, so a restart from the checkpoint neither loses nor
+double counts a batch and no file is ever rewritten.
 Reports and alarm changes are emitted when their window or period is
 closed (older than the allowed lateness behind the newest event) and at the
 end of the input; an anti-join against what was already emitted makes each
@@ -15,6 +16,7 @@ emission happen once.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,22 @@ def _exists(path: str) -> bool:
     return os.path.isdir(path) and any(not f.startswith(("_", ".")) for f in os.listdir(path))
 
 
+def write_batch_partial(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch's partial result to a new attempt folder of that batch.
+
+    A replayed batch writes another attempt with the same content instead of
+    replacing files; `read_batch_partials` keeps one attempt per batch.
+    """
+    df.write.parquet(os.path.join(folder, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
+
+
+def read_batch_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Every batch's partial result, one committed attempt per batch."""
+    parts = spark.read.parquet(folder)
+    first = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return parts.join(first, ["batch", "attempt"]).drop("batch", "attempt")
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -95,7 +113,7 @@ def emit_drift_reports(spark: SparkSession, state: str, baseline: DataFrame, clo
     reports_path = os.path.join(state, "reports")
     if not _exists(rows_path):
         return
-    rows = preds.unique_predictions(spark.read.parquet(rows_path))
+    rows = preds.unique_predictions(read_batch_partials(spark, rows_path))
     reports = drift_jobs.backfill_reports(rows, baseline)
     if closed_before_us is not None:
         reports = reports.where(F.unix_micros("window_end") <= F.lit(closed_before_us))
@@ -123,10 +141,8 @@ def stream_drift(spark: SparkSession, root: str, out: str | None = None, latenes
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*cols).dropDuplicates(["prediction_id"]).write.mode("overwrite").parquet(
-            os.path.join(out, "rows", f"batch={batch_id}")
-        )
-        newest = spark.read.parquet(os.path.join(out, "rows")).agg(F.max(F.unix_micros("ts"))).first()[0]
+        write_batch_partial(batch.select(*cols).dropDuplicates(["prediction_id"]), os.path.join(out, "rows"), batch_id)
+        newest = read_batch_partials(spark, os.path.join(out, "rows")).agg(F.max(F.unix_micros("ts"))).first()[0]
         if newest is not None:
             emit_drift_reports(spark, out, baseline, newest - lateness_us)
 
@@ -179,7 +195,7 @@ def stream_service_metrics(spark: SparkSession, root: str, out: str | None = Non
     partials = os.path.join(out, "partials")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        service_window_counts(batch).write.mode("overwrite").parquet(os.path.join(partials, f"batch={batch_id}"))
+        write_batch_partial(service_window_counts(batch), partials, batch_id)
 
     query = (
         read_stream(spark, root, "http_requests")
@@ -189,7 +205,7 @@ def stream_service_metrics(spark: SparkSession, root: str, out: str | None = Non
         .start()
     )
     query.awaitTermination()
-    return merge_window_counts(spark.read.parquet(partials).drop("batch"))
+    return merge_window_counts(read_batch_partials(spark, partials))
 
 
 # ---------------------------------------------------------------- alarms
@@ -201,7 +217,7 @@ def emit_alarm_changes(spark: SparkSession, state: str, closed_before_us: int |
     changes_path = os.path.join(state, "changes")
     if not _exists(partials):
         return
-    counts = spark.read.parquet(partials).groupBy("job", "period_start").agg(
+    counts = read_batch_partials(spark, partials).groupBy("job", "period_start").agg(
         F.sum("requests").alias("requests"), F.sum("errors").alias("errors")
     )
     changes = ts.error_rate_alarm(counts)
@@ -222,7 +238,7 @@ def stream_alarms(spark: SparkSession, root: str, out: str | None = None, latene
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        ts.error_rate_periods(batch).write.mode("overwrite").parquet(os.path.join(out, "partials", f"batch={batch_id}"))
+        write_batch_partial(ts.error_rate_periods(batch), os.path.join(out, "partials"), batch_id)
         newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
         if newest is not None:
             emit_alarm_changes(spark, out, newest - lateness_us)

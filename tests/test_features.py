@@ -118,3 +118,17 @@ def test_latest_features_picks_newest_parsed_record(spark):
     r = out[0]
     assert r["transaction_id"] == "a" and r["n_versions"] == 3
     assert r["amount_log"] is None and str(r["event_time"]).startswith("2026-11-01 00:30:00.000001")
+
+
+def test_csv_roundtrip_of_dirty_table_is_exact(spark, data_root, tmp_out):
+    import os
+
+    from scorewatch.plans import features as jobs
+    from scorewatch.sources import tables
+
+    odd = os.path.join(data_root, "odd")
+    back = jobs.transactions_csv_roundtrip(spark, odd, tmp_out + "/rt")
+    original = tables.read_table(spark, odd, "card_txns")
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0
+    assert original.exceptAll(back).count() == 0
