@@ -128,14 +128,8 @@ def drift_metric_points(reports: DataFrame, ts_col: str) -> DataFrame:
     ).select("namespace", "name", "dimension_name", "dimension_value", "ts", "value")
 
 
-def backfill_reports(predictions: DataFrame, baseline: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
-    """Reports for every window from the first to the last, empty windows 'skipped' with sample size 0."""
-    windowed = predictions.withColumn("window_start", preds.window_start(F.col("ts"), hours * 3600))
-    reports = window_reports(windowed, baseline, ["window_start"])
-    bounds = windowed.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
-    if bounds[0] is None:
-        return reports.withColumn("window_end", F.col("window_start")).limit(0)
-    grid = preds.time_grid(predictions.sparkSession, bounds[0], bounds[1], hours * 3600, "window_start")
+def fill_empty_windows(grid: DataFrame, reports: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
+    """Reports for every window of `grid`; windows without predictions are 'skipped' with sample size 0."""
     empty = F.col("status").isNull()
     return grid.join(reports, "window_start", "left").select(
         "window_start",
@@ -149,6 +143,17 @@ def backfill_reports(predictions: DataFrame, baseline: DataFrame, hours: int = W
     )
 
 
+def backfill_reports(predictions: DataFrame, baseline: DataFrame, hours: int = WINDOW_HOURS) -> DataFrame:
+    """Reports for every window from the first to the last, empty windows 'skipped' with sample size 0."""
+    windowed = predictions.withColumn("window_start", preds.window_start(F.col("ts"), hours * 3600))
+    reports = window_reports(windowed, baseline, ["window_start"])
+    bounds = windowed.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("window_start"))).first()
+    if bounds[0] is None:
+        return fill_empty_windows(reports.select("window_start").limit(0), reports, hours)
+    grid = preds.time_grid(predictions.sparkSession, bounds[0], bounds[1], hours * 3600, "window_start")
+    return fill_empty_windows(grid, reports, hours)
+
+
 def drift_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Drift reports for every six-hour window of the whole prediction log."""
     baseline = _saved_baseline(spark, root)

@@ -104,58 +104,113 @@ def stream_score(spark: SparkSession, root: str, out: str | None = None, bundle_
 # ---------------------------------------------------------------- drift
 
 
-def emit_drift_reports(spark: SparkSession, state: str, baseline: DataFrame, closed_before_us: int | None) -> None:
-    """Append reports (and PSI points and alerts) for windows not yet emitted that end by `closed_before_us`.
+WINDOW_SECONDS = drift_jobs.WINDOW_HOURS * 3600
 
-    With None every window is closed (end of input).
+
+def _window_id(ts_col: str = "ts"):
+    return F.floor(F.unix_micros(ts_col) / F.lit(WINDOW_SECONDS * 1_000_000)).cast("long")
+
+
+def emit_drift_reports(
+    spark: SparkSession,
+    state: str,
+    baseline: DataFrame,
+    batch_id: int,
+    closed_before_us: int | None,
+    touched: set[int] | None = None,
+) -> None:
+    """Append reports for windows that closed (end <= `closed_before_us`, or all at end of input)
+    and were not reported yet, plus corrected reports for reported windows in `touched`.
+
+    Rows are stored partitioned by window id, so only the windows reported
+    here are read.  Each report row carries the batch that produced it; a
+    replayed batch is skipped, and readers take the newest report per window.
     """
     rows_path = os.path.join(state, "rows")
     reports_path = os.path.join(state, "reports")
     if not _exists(rows_path):
         return
-    rows = preds.unique_predictions(read_batch_partials(spark, rows_path))
-    reports = drift_jobs.backfill_reports(rows, baseline)
-    if closed_before_us is not None:
-        reports = reports.where(F.unix_micros("window_end") <= F.lit(closed_before_us))
     if _exists(reports_path):
-        done = spark.read.parquet(reports_path).select("window_start")
-        reports = reports.join(done, "window_start", "left_anti")
-    new = reports.cache()
+        done = spark.read.parquet(reports_path)
+        if done.where(F.col("emitted_batch") == batch_id).limit(1).count() and closed_before_us is not None:
+            return
+        reported = {r[0] for r in done.select(_window_id("window_start")).distinct().collect()}
+    else:
+        reported = set()
+    rows = read_batch_partials(spark, rows_path)
+    bounds = rows.agg(F.min("window_id"), F.max("window_id")).first()
+    grid = set(range(bounds[0], bounds[1] + 1))
+    if closed_before_us is None:
+        closed = grid
+    else:
+        last_closed = closed_before_us // (WINDOW_SECONDS * 1_000_000) - 1
+        closed = {w for w in grid if w <= last_closed}
+    wanted = sorted((closed - reported) | ((touched or set()) & reported))
+    if not wanted:
+        return
+    selected = preds.unique_predictions(rows.where(F.col("window_id").isin(wanted)))
+    windowed = selected.withColumn("window_start", F.timestamp_seconds(F.col("window_id") * F.lit(WINDOW_SECONDS)))
+    reports = drift_jobs.window_reports(windowed, baseline, ["window_start"])
+    frame = spark.createDataFrame([(w,) for w in wanted], "window_id long").select(
+        F.timestamp_seconds(F.col("window_id") * F.lit(WINDOW_SECONDS)).alias("window_start")
+    )
+    new = drift_jobs.fill_empty_windows(frame, reports).withColumn("emitted_batch", F.lit(batch_id)).cache()
     new.write.mode("append").parquet(reports_path)
     drift_jobs.drift_metric_points(new, "window_end").write.mode("append").parquet(os.path.join(state, "metric_points"))
     drift_jobs.alerts_from_reports(new).write.mode("append").parquet(os.path.join(state, "alerts"))
     new.unpersist()
 
 
-def stream_drift(spark: SparkSession, root: str, out: str | None = None, lateness_hours: float = 24.0) -> DataFrame:
+def latest_reports(spark: SparkSession, state: str) -> DataFrame:
+    """The newest report per window."""
+    reports = spark.read.parquet(os.path.join(state, "reports"))
+    newest = reports.groupBy("window_start").agg(F.max("emitted_batch").alias("emitted_batch"))
+    return reports.join(newest, ["window_start", "emitted_batch"]).drop("emitted_batch").dropDuplicates(["window_start"])
+
+
+def stream_drift(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    lateness_hours: float = 24.0,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Drift reports per six-hour window, computed as predictions are logged.
 
-    Each batch appends its predictions' drift features; windows that closed
-    more than `lateness_hours` before the newest prediction are reported
-    once, and the rest when the input ends.  Late rows are never dropped:
-    the end-of-input reports include them.
+    Each batch appends its predictions' drift features by window; windows
+    that closed more than `lateness_hours` before the newest prediction are
+    reported, and the rest when the input ends.  A late row for a window
+    already reported produces a corrected report, so no row is dropped for
+    lateness and the final reports equal the batch replay.
     """
     out = out or scratch_dir(spark, "stream-drift")
     baseline = drift_jobs._saved_baseline(spark, root)
     cols = ["prediction_id", "ts", *DRIFT_FEATURES]
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
+    last_batch = {"id": -1}
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partial(batch.select(*cols).dropDuplicates(["prediction_id"]), os.path.join(out, "rows"), batch_id)
-        newest = read_batch_partials(spark, os.path.join(out, "rows")).agg(F.max(F.unix_micros("ts"))).first()[0]
+        rows = batch.select(*cols).dropDuplicates(["prediction_id"]).withColumn("window_id", _window_id()).cache()
+        touched = {r[0] for r in rows.select("window_id").distinct().collect()}
+        rows.write.partitionBy("window_id").parquet(
+            os.path.join(out, "rows", f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
+        )
+        newest = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
+        rows.unpersist()
+        last_batch["id"] = batch_id
         if newest is not None:
-            emit_drift_reports(spark, out, baseline, newest - lateness_us)
+            emit_drift_reports(spark, out, baseline, batch_id, newest - lateness_us, touched)
 
     query = (
-        read_stream(spark, root, "prediction_log")
+        read_stream(spark, root, "prediction_log", max_files_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    emit_drift_reports(spark, out, baseline, None)
-    return spark.read.parquet(os.path.join(out, "reports"))
+    emit_drift_reports(spark, out, baseline, last_batch["id"] + 1, None)
+    return latest_reports(spark, out)
 
 
 # ---------------------------------------------------------------- service metrics
@@ -189,7 +244,9 @@ def merge_window_counts(partials: DataFrame) -> DataFrame:
     )
 
 
-def stream_service_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stream_service_metrics(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Sliding five-minute request counts, error share and latency buckets per job, every thirty seconds."""
     out = out or scratch_dir(spark, "stream-service-metrics")
     partials = os.path.join(out, "partials")
@@ -198,7 +255,7 @@ def stream_service_metrics(spark: SparkSession, root: str, out: str | None = Non
         write_batch_partial(service_window_counts(batch), partials, batch_id)
 
     query = (
-        read_stream(spark, root, "http_requests")
+        read_stream(spark, root, "http_requests", max_files_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
         .trigger(availableNow=True)
@@ -232,7 +289,13 @@ def emit_alarm_changes(spark: SparkSession, state: str, closed_before_us: int |
     new.unpersist()
 
 
-def stream_alarms(spark: SparkSession, root: str, out: str | None = None, lateness_hours: float = 24.0) -> DataFrame:
+def stream_alarms(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    lateness_hours: float = 24.0,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Error-rate alarm changes per job, kept up to date as requests stream in."""
     out = out or scratch_dir(spark, "stream-alarms")
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
@@ -244,7 +307,7 @@ def stream_alarms(spark: SparkSession, root: str, out: str | None = None, latene
             emit_alarm_changes(spark, out, newest - lateness_us)
 
     query = (
-        read_stream(spark, root, "http_requests")
+        read_stream(spark, root, "http_requests", max_files_per_trigger)
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
         .trigger(availableNow=True)

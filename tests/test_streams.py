@@ -33,3 +33,24 @@ def test_stream_drift_equals_backfill(spark, small, tmp_out):
     batch = drift.drift_backfill(spark, small)
     cols = ["window_start", "status", "reason", "sample_size", "max_drift_feature"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_streams_with_late_rows_across_batches_equal_batch(spark, small, tmp_out):
+    from scorewatch.plans import drift
+
+    root = tmp_out + "/tables"
+    # Shuffle rows into several files so that later files hold rows of windows already reported.
+    log = tables.read_table(spark, small, "prediction_log")
+    log.orderBy(F.rand(7)).repartition(5).write.parquet(root + "/prediction_log")
+    tables.read_table(spark, small, "card_txns").write.parquet(root + "/card_txns")
+    reqs = tables.read_table(spark, small, "http_requests")
+    reqs.orderBy(F.rand(3)).repartition(4).write.parquet(root + "/http_requests")
+
+    streamed = jobs.stream_drift(spark, root, tmp_out + "/d", lateness_hours=1, max_files_per_trigger=1)
+    batch = drift.drift_backfill(spark, root)
+    cols = ["window_start", "status", "reason", "sample_size", "max_drift_feature"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
+
+    metrics = jobs.stream_service_metrics(spark, root, tmp_out + "/s", max_files_per_trigger=1)
+    twin = jobs.merge_window_counts(jobs.service_window_counts(tables.read_table(spark, root, "http_requests")))
+    assert _rows(metrics, ["job", "window_start", "requests", "errors"]) == _rows(twin, ["job", "window_start", "requests", "errors"])
