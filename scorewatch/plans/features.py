@@ -68,7 +68,7 @@ def latest_features(spark: SparkSession, root: str, store: str | None = None) ->
     return spark.read.parquet(feature_store.publish_latest(spark, history, latest))
 
 
-# Reference SQL (DuckDB dialect, tables as views by name) stating what the reports return.
+# Equivalent SQL (DuckDB dialect, tables as views by name) stating what the reports return.
 FRAUD_RATE_BY_MERCHANT_SQL = """
 SELECT CASE WHEN merchant_category IN ('grocery', 'electronics', 'travel', 'gas', 'restaurant', 'online')
             THEN merchant_category ELSE 'unknown' END AS merchant_category,

@@ -122,7 +122,7 @@ def notify(changes: DataFrame, alarm: str, path: str) -> None:
     ).write.mode("append").parquet(os.path.join(path, alarm))
 
 
-# Reference SQL (DuckDB dialect) for the series selector: equality and fully anchored regex, null as ''.
+# Equivalent SQL (DuckDB dialect) for the series selector: equality and fully anchored regex, null as ''.
 SELECT_SERIES_SQL = """
 SELECT * FROM metric_samples
 WHERE name = 'http_requests_total'

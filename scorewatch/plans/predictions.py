@@ -104,7 +104,7 @@ def partitioned_log_copy(spark: SparkSession, root: str, out: str | None = None)
     return out
 
 
-# Reference SQL (DuckDB dialect) for the prediction-log panels; repeated prediction ids count once.
+# Equivalent SQL (DuckDB dialect) for the prediction-log panels; repeated prediction ids count once.
 FLAGGED_COUNT_SQL = """
 WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1)
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day,

@@ -8,7 +8,7 @@ from scorewatch.plans import models
 from scorewatch.schemas import MODEL_INPUTS
 
 
-def _newton_reference(root):
+def _newton_solution(root):
     raw = pd.read_parquet(f"{root}/card_txns.parquet")
     raw["merchant_category"] = raw["merchant_category"].astype(object)
     a = raw.amount.astype(float)
@@ -47,7 +47,7 @@ def _newton_reference(root):
 
 def test_logistic_coefficients_solve_the_objective(spark, small):
     got = {r["term"]: r["coefficient"] for r in models.train_logistic(spark, small).collect()}
-    ref = _newton_reference(small)
+    ref = _newton_solution(small)
     terms = ["intercept"] + MODEL_INPUTS
     for t, v in zip(terms, ref):
         assert got[t] == pytest.approx(v, abs=1e-6, rel=1e-6)

@@ -35,7 +35,7 @@ def test_order_cases(spark):
 
 
 def _replay(changes):
-    """Sequential reference replay of a task change log."""
+    """Replay a task change log one change at a time, as the service would."""
     live, gone, out, tasks = set(), set(), {}, {}
     spaces = "\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
     trim = lambda s: s.strip(spaces)
@@ -86,7 +86,7 @@ def _replay(changes):
     return out, tasks
 
 
-def test_task_replay_matches_sequential_reference(spark, medium):
+def test_task_replay_matches_sequential_replay(spark, medium):
     raw = pd.read_parquet(f"{medium}/task_changes.parquet")
     rows = [(int(r.seq), r.op, None if pd.isna(r.id) else int(r.id), r.body) for r in raw.itertuples()]
     expected, tasks = _replay(rows)
@@ -98,7 +98,7 @@ def test_task_replay_matches_sequential_reference(spark, medium):
     assert final == tasks
 
 
-def test_reference_task_cases(spark):
+def test_service_scenario_as_change_log(spark):
     # The service's own test scenario, replayed as a change log.
     rows = [
         (1, "create", 1, '{"title": "Set up CI/CD pipeline"}'),
