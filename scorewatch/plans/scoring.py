@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.operators import predictions as preds
 from scorewatch.operators import scoring as sc
+from scorewatch.operators.frames import keep_where
 from scorewatch.operators.training import ModelBundle
 from scorewatch.plans import models
 from scorewatch.plans.features import card_features
@@ -44,7 +45,7 @@ def assign_variant(spark: SparkSession, root: str) -> DataFrame:
 
 def score_fixed_model(spark: SparkSession, root: str) -> DataFrame:
     """Valid requests scored by the fixed linear model; flagged at probability >= 0.5."""
-    valid = sc.validate_requests(_requests(spark, root)).where(F.col("valid"))
+    valid = keep_where(sc.validate_requests(_requests(spark, root)), F.col("valid"))
     p = sc.fixed_model_probability()
     return valid.select("request_id", "received_at", p.alias("fraud_probability"), (p >= 0.5).alias("is_fraud"))
 
@@ -59,9 +60,9 @@ def train_scoring_bundle(spark: SparkSession, root: str, path: str) -> str:
 def score_requests(requests: DataFrame, bundle: ModelBundle, weights: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """(prediction rows, refused rows) for a batch or stream of raw requests."""
     checked = sc.validate_requests(requests)
-    valid = checked.where(F.col("valid")).withColumn("variant", sc.variant_of(F.col("request_id"), weights))
+    valid = keep_where(checked, F.col("valid")).withColumn("variant", sc.variant_of(F.col("request_id"), weights))
     scored = bundle.score(valid, "_p")
-    refused = checked.where(~F.col("valid")).select("request_id", "received_at", "endpoint", "reason")
+    refused = keep_where(checked, ~F.col("valid")).select("request_id", "received_at", "endpoint", "reason")
     return sc.prediction_rows(scored), refused
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.functions import requests as rq
+from scorewatch.operators.frames import keep_where
 
 RFC_3339 = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
@@ -31,10 +32,10 @@ def parse_container_logs(lines: DataFrame, line_col: str = "line") -> tuple[Data
     time = F.when(F.col("_time").rlike(RFC_3339), F.col("_time").try_cast("timestamp"))
     typed = parsed.withColumn("time", time)
     ok = F.col("_obj").isNotNull() & F.col("_log").isNotNull() & F.col("time").isNotNull()
-    good = typed.where(ok).withColumn("message", F.regexp_replace("_log", "\\n\\z", ""))
+    good = keep_where(typed, ok).withColumn("message", F.regexp_replace("_log", "\\n\\z", ""))
     rest = [c for c in lines.columns if c != line_col]
     good = good.select(*rest, "time", "stream", "message")
-    bad = typed.where(~ok).select(*lines.columns)
+    bad = keep_where(typed, ~ok).select(*lines.columns)
     return good, bad
 
 
