@@ -19,16 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewatch.session import shared_root
 
 
-def _name(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def with_tiebreak(df: DataFrame, name: str = "_tiebreak") -> DataFrame:
     """Add a per-row id taken at the scan, to split runs of equal sort keys across buckets."""
     return df.withColumn(name, F.monotonically_increasing_id())
@@ -54,12 +51,15 @@ def running_total(
     order_cols = list(order_cols)
     keys = group_cols + order_cols
     w = (weight if weight is not None else F.lit(1)).alias("_w")
-    bucketed = (
+    staged = (
         df.select("*", w)
         .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
         .withColumn("_bucket", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisted first so that writing the checkpoint does not recompute the input.
+    bucketed = staged.checkpoint(eager=True)
+    staged.unpersist()
     local = Window.partitionBy("_bucket", *group_cols).orderBy(*[F.col(k).asc_nulls_first() for k in order_cols])
     local = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = bucketed.withColumn("_local", F.sum("_w").over(local))
