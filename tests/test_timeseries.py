@@ -54,3 +54,60 @@ def test_http_metrics_counters_are_cumulative(spark, small):
     last = out.sort_values("ts").groupby(["job", "instance", "handler", "method", "status"]).tail(1)
     assert last["requests_total"].sum() == len(raw)
     assert last["duration_count"].sum() == raw["duration_s"].notna().sum()
+
+
+def _python_rates(samples, range_s=300, step_s=300):
+    """Per-series rates computed one series and one range at a time."""
+    import collections
+    import math as m
+
+    points = collections.defaultdict(dict)
+    for row in samples:
+        if row["value"] is None or m.isnan(row["value"]):
+            continue
+        key = tuple(row[c] for c in ts.SERIES_KEYS)
+        t_us = row["ts"]
+        points[key][t_us] = max(points[key].get(t_us, -m.inf), row["value"])
+    last = max(t for series in points.values() for t in series)
+    step, rng = step_s * 10**6, range_s * 10**6
+    out = {}
+    for key, series in points.items():
+        times = sorted(series)
+        ends = {((t + step - 1) // step) * step + k * step for t in times for k in range(m.ceil(range_s / step_s))}
+        for end in ends:
+            if end > last:
+                continue
+            window = [(t, series[t]) for t in times if end - rng < t <= end]
+            if len(window) < 2:
+                continue
+            inc = 0.0
+            for (_, a), (_, b) in zip(window, window[1:]):
+                inc += b if b < a else b - a
+            s1, v1 = window[0]
+            sn = window[-1][0]
+            span = (sn - s1) / 1e6
+            avg = span / (len(window) - 1)
+            start_gap = (s1 - (end - rng)) / 1e6
+            end_gap = (end - sn) / 1e6
+            start_gap = start_gap if start_gap < 1.1 * avg else avg / 2
+            if inc > 0:
+                start_gap = min(start_gap, span * v1 / inc)
+            end_gap = end_gap if end_gap < 1.1 * avg else avg / 2
+            out[key + (end,)] = inc * (span + start_gap + end_gap) / span / range_s
+    return out
+
+
+@pytest.mark.parametrize("range_s", [300, 900])
+def test_counter_rate_matches_a_series_by_series_computation(spark, small, range_s):
+    from scorewatch.sources import tables
+
+    samples = ts.select_series(tables.read_table(spark, small, "metric_samples"), "http_requests_total")
+    rows = samples.select(*ts.SERIES_KEYS, F.unix_micros("ts").alias("ts"), "value").collect()
+    expected = _python_rates(rows, range_s)
+    got = {
+        tuple(r[c] for c in ts.SERIES_KEYS) + (r["t_us"],): r["rate"]
+        for r in ts.counter_rate(samples, range_s, 300).select("*", F.unix_micros("t").alias("t_us")).collect()
+    }
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
