@@ -86,8 +86,9 @@ def _replay(changes):
     return out, tasks
 
 
-def test_task_replay_matches_sequential_replay(spark, medium):
-    raw = pd.read_parquet(f"{medium}/task_changes.parquet")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_task_replay_matches_sequential_replay(spark, data_root, scale):
+    raw = pd.read_parquet(f"{data_root}/{scale}/task_changes.parquet")
     rows = [(int(r.seq), r.op, None if pd.isna(r.id) else int(r.id), r.body) for r in raw.itertuples()]
     expected, tasks = _replay(rows)
     df = spark.createDataFrame(rows, TASK_CHANGES)
