@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.operators import drift
 from scorewatch.operators import predictions as preds
+from scorewatch.operators.ranking import exact_quantiles
 from scorewatch.plans.features import card_features
 from scorewatch.schemas import DRIFT_FEATURES
 from scorewatch.session import scratch_dir, use_utc
@@ -207,3 +208,46 @@ def psi_by_period(spark: SparkSession, root: str) -> DataFrame:
             F.max("psi").alias("max_psi"),
         )
     )
+
+
+def score_drift_between(reference: DataFrame, candidate: DataFrame, keys: list[str], digits: int | None = drift.DEFAULT_DIGITS) -> DataFrame:
+    """PSI of candidate scores against the reference scores' own deciles, per key.
+
+    Both frames have keys… and `score`.  Edges are the exact deciles of the
+    reference per key; the reference's real bin shares are the expected
+    shares, so identical distributions give 0 even with repeated scores.
+    """
+    group = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+    ref = reference.withColumn("feature", group)
+    cand = candidate.withColumn("feature", group)
+    q = exact_quantiles(ref.select("feature", F.col("score").alias("value")), "feature", "value", drift.QUANTILES, "_q")
+    inner = [drift._rounded(F.element_at("_q", k + 1), digits) for k in range(1, drift.N_BINS)]
+    edges = q.select("feature", F.array(F.lit(float("-inf")), *inner, F.lit(float("inf"))).alias("bin_edges"))
+    expected = drift.bin_shares(ref.select("feature", F.col("score").alias("value")), edges, digits)
+    baseline = edges.join(expected, "feature")
+    binned = drift.assign_bins(cand.select(*keys, "feature", F.col("score").alias("value")), baseline, digits)
+    counts = drift.count_array(binned, [*keys, "feature"])
+    scored = counts.join(baseline.select("feature", "expected"), "feature")
+    ref_sizes = ref.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_reference"))
+    return scored.join(ref_sizes, keys).select(
+        *keys,
+        "n_reference",
+        F.col("_n").cast("long").alias("n_candidate"),
+        drift.psi_expr(F.col("_counts"), F.col("_n"), F.col("expected")).alias("psi"),
+    )
+
+
+def canary_score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day, PSI of the canary model's fraud probabilities against the stable model's that day.
+
+    A canary that scores the same traffic differently shows a high PSI even
+    when the input features have not drifted; the band colours it like the
+    feature-drift panel.
+    """
+    log = unique_predictions(spark, root).select(
+        F.to_date("ts").alias("day"), "variant", F.col("fraud_probability").alias("score")
+    )
+    stable = log.where(F.col("variant") == "stable")
+    canary = log.where(F.col("variant") == "canary")
+    out = score_drift_between(stable, canary, ["day"])
+    return out.withColumn("band", drift.severity_band(F.col("psi")))

@@ -82,3 +82,15 @@ def test_drift_backfill_counts_every_prediction_once(spark, small):
     assert sum(r["sample_size"] for r in reports) == log["prediction_id"].nunique()
     starts = sorted(r["window_start"] for r in reports)
     assert all((b - a).total_seconds() == 6 * 3600 for a, b in zip(starts, starts[1:]))
+
+
+def test_score_drift_of_identical_distributions_is_zero(spark):
+    from scorewatch.plans import drift as jobs
+
+    rows = [("d1", float(i % 37) / 37) for i in range(500)] + [("d2", 0.5)] * 50 + [("d2", 0.9)] * 10
+    ref = spark.createDataFrame(rows, "day string, score double")
+    same = jobs.score_drift_between(ref, ref, ["day"]).collect()
+    assert all(abs(r["psi"]) < 1e-12 for r in same)
+    shifted = spark.createDataFrame([("d1", 0.99)] * 40, "day string, score double")
+    moved = jobs.score_drift_between(ref, shifted, ["day"]).first()
+    assert moved["psi"] > 1.0 and moved["n_candidate"] == 40 and moved["n_reference"] == 500
