@@ -97,13 +97,6 @@ def canary_comparison(spark: SparkSession, root: str) -> DataFrame:
     return preds.canary_comparison(preds.unique_predictions(_log(spark, root)))
 
 
-def partitioned_log_copy(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Write the prediction log partitioned by log_date (the layout retention and the drift check prune on)."""
-    out = out or scratch_dir(spark, "prediction-log")
-    _log(spark, root).write.partitionBy("log_date").parquet(out)
-    return out
-
-
 # Equivalent SQL (DuckDB dialect) for the prediction-log panels; repeated prediction ids count once.
 FLAGGED_COUNT_SQL = """
 WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1)
