@@ -14,25 +14,36 @@ from pyspark.sql import functions as F
 from scorewatch.operators.ranking import rank_rows
 
 
+def lookup_by_key(keys: DataFrame, table: DataFrame, key: str = "id") -> DataFrame:
+    """Each distinct key of `keys` with `found` and the table's columns (null when not found).
+
+    Works for any keyed table (users, products, orders, tasks); the table's
+    key is expected to be unique.  `left_semi` and `left_anti` joins on the
+    same key give the found and missing keys alone.
+    """
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    found = table.withColumnRenamed(key, "_key").withColumn("_found", F.lit(True))
+    joined = wanted.join(found, wanted[key] == found["_key"], "left")
+    return joined.withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_key", "_found")
+
+
 def entity_lookup(requests: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct user id and product id named by the requests, with what the lookup finds."""
-    user_ids = requests.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    product_ids = requests.select(F.col("product_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    u = users.select(F.col("id").alias("_uid"), "name", "email")
-    p = products.select(F.col("id").alias("_pid"), "name", "price_usd", "in_stock")
-    user_rows = user_ids.join(u, user_ids["id"] == u["_uid"], "left").select(
+    user_ids = requests.select(F.col("user_id").alias("id"))
+    product_ids = requests.select(F.col("product_id").alias("id"))
+    user_rows = lookup_by_key(user_ids, users.select("id", "name", "email")).select(
         F.lit("user").alias("kind"),
         "id",
-        F.col("_uid").isNotNull().alias("found"),
+        "found",
         "name",
         "email",
         F.lit(None).cast("decimal(18,2)").alias("price_usd"),
         F.lit(None).cast("boolean").alias("in_stock"),
     )
-    product_rows = product_ids.join(p, product_ids["id"] == p["_pid"], "left").select(
+    product_rows = lookup_by_key(product_ids, products.select("id", "name", "price_usd", "in_stock")).select(
         F.lit("product").alias("kind"),
         "id",
-        F.col("_pid").isNotNull().alias("found"),
+        "found",
         "name",
         F.lit(None).cast("string").alias("email"),
         "price_usd",

@@ -120,6 +120,12 @@ def sum_rates(rates: DataFrame, by: Sequence[str], out: str) -> DataFrame:
     return rates.groupBy(*by, "t").agg(F.sum("rate").alias(out))
 
 
+def series_ratio(numerator: DataFrame, denominator: DataFrame, keys: Sequence[str], num_col: str, den_col: str, out: str) -> DataFrame:
+    """num / den for two aggregated series sharing labels and time; rows exist only where both do and den > 0."""
+    joined = numerator.join(denominator, list(keys)).where(F.col(den_col) > 0)
+    return joined.withColumn(out, F.try_divide(F.col(num_col), F.col(den_col)))
+
+
 def error_percent(rates: DataFrame, error_pattern: str = "5..") -> DataFrame:
     """100 * rate of error series / rate of all series, per job and t, only where an error series has a rate."""
     is_err = full_match(F.col("status"), error_pattern)

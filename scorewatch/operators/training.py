@@ -191,8 +191,15 @@ def fit_candidate(
     label_col: str = "is_fraud",
     positive_weight: float = 45.0,
 ) -> Model:
-    """Fit one candidate on standardised training rows."""
+    """Fit one candidate on standardised training rows.
+
+    Iterative fits make one pass per iteration, so the training rows are
+    first narrowed (without a shuffle) to about one partition per core.
+    """
     data = assemble(train, inputs).withColumn("_label", F.col(label_col).cast("double"))
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() > parallelism:
+        data = data.coalesce(parallelism)
     if model_type == "logistic_regression":
         data = balanced_weights(data, label_col).cache()
         n = data.count()
@@ -201,10 +208,15 @@ def fit_candidate(
         data.unpersist()
         return LinearLogit(b0, coefs, list(inputs))
     if model_type == "xgboost":
-        data = data.withColumn("_weight", F.when(F.col(label_col) == 1, F.lit(positive_weight)).otherwise(F.lit(1.0)))
-        return gbt_estimator().fit(data)
+        data = data.withColumn("_weight", F.when(F.col(label_col) == 1, F.lit(positive_weight)).otherwise(F.lit(1.0))).cache()
+        model = gbt_estimator().fit(data)
+        data.unpersist()
+        return model
     if model_type == "neural_net":
-        return mlp_estimator(len(inputs)).fit(data)
+        data = data.cache()
+        model = mlp_estimator(len(inputs)).fit(data)
+        data.unpersist()
+        return model
     raise ValueError(f"unknown model type {model_type!r}")
 
 

@@ -90,8 +90,8 @@ def flagged_rate(
     last = ts.last_sample_micros(num_samples.unionByName(den_samples))
     num = ts.sum_rates(ts.counter_rate(num_samples, range_s, 300, last_us=last), [], "flagged_per_second")
     den = ts.sum_rates(ts.counter_rate(den_samples, range_s, 300, last_us=last), [], "predict_per_second")
-    joined = num.join(den, "t").where(F.col("predict_per_second") > 0)
-    return joined.select("t", "flagged_per_second", "predict_per_second", (F.col("flagged_per_second") / F.col("predict_per_second")).alias("flagged_rate"))
+    ratio = ts.series_ratio(num, den, ["t"], "flagged_per_second", "predict_per_second", "flagged_rate")
+    return ratio.select("t", "flagged_per_second", "predict_per_second", "flagged_rate")
 
 
 def pod_count(spark: SparkSession, root: str) -> DataFrame:

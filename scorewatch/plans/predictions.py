@@ -116,3 +116,20 @@ SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
        AVG(fraud_probability) AS mean_probability
 FROM p GROUP BY 1, 2
 """
+
+SCORE_HISTOGRAM_SQL = """
+WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1),
+     b AS (SELECT unnest([0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0, 'Infinity'::DOUBLE]) AS le)
+SELECT b.le,
+       CAST((SELECT COUNT(*) FROM p WHERE p.fraud_probability <= b.le) AS BIGINT) AS cumulative_count,
+       (SELECT SUM(fraud_probability) FROM p) AS score_sum
+FROM b
+"""
+
+RECENT_PREDICTIONS_SQL = """
+WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1),
+     m AS (SELECT MAX(ts) AS as_of FROM prediction_log)
+SELECT p.prediction_id, p.ts, p.fraud_probability, p.variant, p.log_date
+FROM p, m
+WHERE p.ts >= m.as_of - INTERVAL 6 HOUR AND p.ts <= m.as_of
+"""
