@@ -111,3 +111,100 @@ def test_counter_rate_matches_a_series_by_series_computation(spark, small, range
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def _alarm_changes(values, breach, need):
+    """State changes of an all-of-the-last-`need` alarm over an ordered list of period values."""
+    changes, state, run = [], "OK", 0
+    for period, value in values:
+        run = run + 1 if (value is not None and breach(value)) else 0
+        new = "ALARM" if run >= need else "OK"
+        if new != state:
+            changes.append((period, new, value))
+        state = new
+    return changes
+
+
+def test_error_rate_alarm_matches_a_period_loop(spark, medium):
+    import pandas as pd
+
+    from scorewatch.plans import monitoring
+
+    raw = pd.read_parquet(f"{medium}/http_requests.parquet")
+    us = raw["ts"].astype("int64") // 1000 if str(raw["ts"].dtype).startswith("datetime64[ns") else raw["ts"].astype("int64")
+    raw["p"] = (us // (300 * 10**6)) * 300
+    raw["err"] = raw["status"].str.len().eq(3) & raw["status"].str.startswith("5")
+    lo, hi = raw["p"].min(), raw["p"].max()
+    expected = set()
+    for job, g in raw.groupby("job"):
+        per = g.groupby("p").agg(n=("err", "size"), e=("err", "sum"))
+        values = [(p, 100.0 * per.loc[p, "e"] / per.loc[p, "n"] if p in per.index else None) for p in range(lo, hi + 1, 300)]
+        for period, state, _ in _alarm_changes(values, lambda v: v > 1, 2):
+            expected.add((job, period, state))
+    got = {
+        (r["job"], r["p"], r["state"])
+        for r in monitoring.error_rate_alarm(spark, medium).select("job", F.unix_seconds("period_start").alias("p"), "state").collect()
+    }
+    assert got == expected
+
+
+def test_cpu_alarms_match_a_period_loop(spark, small):
+    import math
+
+    import pandas as pd
+
+    from scorewatch.plans import monitoring
+
+    raw = pd.read_parquet(f"{small}/metric_samples.parquet")
+    raw = raw[(raw["name"] == "cpu_utilization") & raw["value"].notna()]
+    raw = raw[~raw["value"].apply(math.isnan)]
+    raw["s"] = raw["ts"].astype("int64") // 10**9 if str(raw["ts"].dtype).startswith("datetime64[ns") else raw["ts"].astype("int64") // 10**6
+    raw = raw.groupby(["job", "pod", "ts", "s"], as_index=False)["value"].max()
+    raw["p"] = (raw["s"] // 60) * 60
+    lo, hi = raw["p"].min(), raw["p"].max()
+    expected = set()
+    for job, g in raw.groupby("job"):
+        per = g.groupby("p")["value"].mean()
+        values = [(p, per.get(p)) for p in range(lo, hi + 1, 60)]
+        for period, state, _ in _alarm_changes(values, lambda v: v > 70, 2):
+            expected.add((job, "high_cpu", period, state))
+        for period, state, _ in _alarm_changes(values, lambda v: v < 20, 3):
+            expected.add((job, "low_cpu", period, state))
+    got = {
+        (r["job"], r["alarm"], r["p"], r["state"])
+        for r in monitoring.cpu_alarms(spark, small).select("job", "alarm", F.unix_seconds("period_start").alias("p"), "state").collect()
+    }
+    assert got == expected
+
+
+def test_pod_count_matches_a_time_loop(spark, small):
+    import collections
+    import math
+
+    import pandas as pd
+
+    from scorewatch.plans import monitoring
+
+    raw = pd.read_parquet(f"{small}/metric_samples.parquet")
+    raw = raw[(raw["name"] == "kube_pod_info") & raw["namespace"].isin(["dev", "staging", "production"])]
+    us = raw["ts"].astype("int64") // 1000 if str(raw["ts"].dtype).startswith("datetime64[ns") else raw["ts"].astype("int64")
+    raw = raw.assign(us=us)
+    step = 300 * 10**6
+    last = raw["us"].max()
+    latest = {}
+    for r in raw.itertuples():
+        t = -(-r.us // step) * step
+        if t > last:
+            continue
+        key = (r.job, r.instance, r.namespace, r.pod, t)
+        if key not in latest or r.us > latest[key][0]:
+            latest[key] = (r.us, r.value)
+    expected = collections.Counter()
+    for (job, inst, ns, pod, t), (_, v) in latest.items():
+        if not math.isnan(v):
+            expected[(ns, t // 10**6)] += 1
+    got = {
+        (r["namespace"], r["t"]): r["pods"]
+        for r in monitoring.pod_count(spark, small).select("namespace", F.unix_seconds("t").alias("t"), "pods").collect()
+    }
+    assert got == dict(expected)
