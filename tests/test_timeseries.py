@@ -136,7 +136,7 @@ def test_error_rate_alarm_matches_a_period_loop(spark, medium):
     raw["err"] = raw["status"].str.len().eq(3) & raw["status"].str.startswith("5")
     lo, hi = raw["p"].min(), raw["p"].max()
     expected = set()
-    for job, g in raw.groupby("job"):
+    for job, g in raw.groupby("job", observed=True):
         per = g.groupby("p").agg(n=("err", "size"), e=("err", "sum"))
         values = [(p, 100.0 * per.loc[p, "e"] / per.loc[p, "n"] if p in per.index else None) for p in range(lo, hi + 1, 300)]
         for period, state, _ in _alarm_changes(values, lambda v: v > 1, 2):
@@ -156,10 +156,10 @@ def test_cpu_alarms_match_a_period_loop(spark, small):
     from scorewatch.plans import monitoring
 
     raw = pd.read_parquet(f"{small}/metric_samples.parquet")
-    raw = raw[(raw["name"] == "cpu_utilization") & raw["value"].notna()]
+    raw = raw[(raw["name"] == "cpu_utilization") & raw["value"].notna()].astype({"job": object, "pod": object})
     raw = raw[~raw["value"].apply(math.isnan)]
     raw["s"] = raw["ts"].astype("int64") // 10**9 if str(raw["ts"].dtype).startswith("datetime64[ns") else raw["ts"].astype("int64") // 10**6
-    raw = raw.groupby(["job", "pod", "ts", "s"], as_index=False)["value"].max()
+    raw = raw.groupby(["job", "pod", "ts", "s"], as_index=False, observed=True)["value"].max()
     raw["p"] = (raw["s"] // 60) * 60
     lo, hi = raw["p"].min(), raw["p"].max()
     expected = set()
@@ -208,3 +208,81 @@ def test_pod_count_matches_a_time_loop(spark, small):
         for r in monitoring.pod_count(spark, small).select("namespace", F.unix_seconds("t").alias("t"), "pods").collect()
     }
     assert got == dict(expected)
+
+
+def _python_quantile(buckets, q):
+    """Interpolated quantile from (le, cumulative) pairs sorted by le, +Inf last."""
+    sums, best = [], 0.0
+    for le, v in buckets:
+        best = max(best, v)
+        sums.append((le, best))
+    total = sums[-1][1]
+    if total <= 0:
+        return None
+    rank = q * total
+    prev_le, prev_c = 0.0, 0.0
+    for i, (le, c) in enumerate(sums):
+        if c >= rank:
+            if le == float("inf"):
+                finite = [b for b, _ in sums if b != float("inf")]
+                return finite[-1] if finite else None
+            return prev_le + (le - prev_le) * (rank - prev_c) / (c - prev_c)
+        prev_le, prev_c = le, c
+    return None
+
+
+def test_latency_quantiles_match_a_bucket_loop(spark, small):
+    import collections
+
+    from scorewatch.plans import monitoring
+    from scorewatch.sources import tables
+
+    samples = ts.select_series(tables.read_table(spark, small, "metric_samples"), "http_request_duration_seconds_bucket")
+    rows = samples.select(*ts.SERIES_KEYS, F.unix_micros("ts").alias("ts"), "value").collect()
+    rates = _python_rates(rows)
+    per = collections.defaultdict(lambda: collections.defaultdict(float))
+    for key, rate in rates.items():
+        labels = dict(zip(ts.SERIES_KEYS, key[:-1]))
+        per[(labels["job"], key[-1])][labels["le"]] += rate
+    expected = {}
+    for (job, t), sums in per.items():
+        if float("inf") not in sums:
+            continue
+        buckets = sorted(sums.items())
+        expected[(job, t // 10**6)] = tuple(_python_quantile(buckets, q) for q in (0.5, 0.95, 0.99))
+    got = {
+        (r["job"], r["t"]): (r["p50"], r["p95"], r["p99"])
+        for r in monitoring.latency_quantiles(spark, small).select("job", F.unix_seconds("t").alias("t"), "p50", "p95", "p99").collect()
+    }
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        for a, b in zip(got[k], v):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)
+
+
+def test_http_metrics_match_minute_by_minute_counts(spark, small):
+    import pandas as pd
+
+    from scorewatch.plans import monitoring
+
+    raw = pd.read_parquet(f"{small}/http_requests.parquet")
+    keys = ["job", "instance", "handler", "method", "status"]
+    raw[keys] = raw[keys].astype(object)
+    us = raw["ts"].astype("int64") // 1000 if str(raw["ts"].dtype).startswith("datetime64[ns") else raw["ts"].astype("int64")
+    raw["end"] = (us // (60 * 10**6) + 1) * 60
+    d = raw["duration_s"]
+    raw["has"] = d.notna()
+    raw["dsum"] = d.fillna(0.0)
+    for b, name in [(0.1, "b1"), (0.5, "b5"), (1.0, "b10")]:
+        raw[name] = (d <= b).fillna(False)
+    per = raw.groupby(keys + ["end"], observed=True).agg(n=("end", "size"), c=("has", "sum"), s=("dsum", "sum"), b1=("b1", "sum"), b5=("b5", "sum"), b10=("b10", "sum"))
+    cum = per.groupby(level=keys, observed=True).cumsum().reset_index()
+    expected = {tuple(r[k] for k in keys) + (r["end"],): (r["n"], r["c"], r["b1"], r["b5"], r["b10"], r["s"]) for _, r in cum.iterrows()}
+    got = {
+        tuple(r[k] for k in keys) + (r["e"],): (r["requests_total"], r["duration_count"], r["bucket_0_1"], r["bucket_0_5"], r["bucket_1_0"], r["duration_sum"])
+        for r in monitoring.http_metrics(spark, small).select("*", F.unix_seconds("ts").alias("e")).collect()
+    }
+    assert set(got) == set(expected)
+    for k, v in expected.items():
+        assert got[k][:5] == tuple(int(x) for x in v[:5])
+        assert got[k][5] == pytest.approx(v[5], rel=1e-9, abs=1e-12)
