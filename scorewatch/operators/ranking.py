@@ -46,17 +46,16 @@ def running_total(
     """
     spark = df.sparkSession
     shared_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
     order_cols = list(order_cols)
     keys = group_cols + order_cols
     w = (weight if weight is not None else F.lit(1)).alias("_w")
-    staged = (
-        df.select("*", w)
-        .repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-        .withColumn("_bucket", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    sort_keys = [F.col(k).asc_nulls_first() for k in keys]
+    # Without an explicit count, adaptive execution sizes the range buckets by
+    # data volume; it only merges neighbouring ranges, so bucket order holds.
+    ranged = df.select("*", w)
+    ranged = ranged.repartitionByRange(partitions, *sort_keys) if partitions else ranged.repartitionByRange(*sort_keys)
+    staged = ranged.withColumn("_bucket", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
     # Persisted first so that writing the checkpoint does not recompute the input.
     bucketed = staged.checkpoint(eager=True)
     staged.unpersist()

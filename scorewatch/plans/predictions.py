@@ -42,7 +42,7 @@ def retention_rewrite(spark: SparkSession, log_path: str, staging: str, as_of: d
     losing = [r[0] for r in log.where(F.col("expires_at") < cutoff).select("log_date").distinct().collect()]
     if losing:
         keep = preds.unique_predictions(preds.retained(log.where(F.col("log_date").isin(losing)), as_of))
-        keep.write.partitionBy("log_date").parquet(staging)
+        keep.hint("rebalance", "log_date").write.partitionBy("log_date").parquet(staging)
     return losing
 
 
@@ -75,7 +75,7 @@ def apply_retention(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     """
     out = out or scratch_dir(spark, "retention")
     table = os.path.join(out, "prediction_log")
-    _log(spark, root).write.partitionBy("log_date").parquet(table)
+    _log(spark, root).hint("rebalance", "log_date").write.partitionBy("log_date").parquet(table)
     losing = retention_rewrite(spark, table, os.path.join(out, "staging"), as_of)
     _replace_partitions(spark, table, os.path.join(out, "staging"), losing)
     kept = preds.unique_predictions(spark.read.parquet(table))

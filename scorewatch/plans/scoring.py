@@ -77,7 +77,7 @@ def batch_score_job(spark: SparkSession, root: str, out: str | None = None, bund
     bundle = ModelBundle.load(spark, bundle_path)
     predictions, refused = score_requests(_requests(spark, root), bundle)
     log_path = os.path.join(out, "prediction_log")
-    predictions.write.mode("append").partitionBy("log_date").parquet(log_path)
+    predictions.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").parquet(log_path)
     refused.write.mode("append").parquet(os.path.join(out, "quarantine"))
     log = spark.read.parquet(log_path)
     preds.flagged_count(preds.unique_predictions(log)).write.parquet(tables.new_snapshot(os.path.join(out, "flagged_count")))

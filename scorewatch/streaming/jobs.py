@@ -137,7 +137,9 @@ def emit_drift_reports(
         reported = {r[0] for r in done.select(_window_id("window_start")).distinct().collect()}
     else:
         reported = set()
-    rows = read_batch_partials(spark, rows_path)
+    # Rows of a replayed attempt are copies with the same prediction ids, and
+    # the dedup below collapses them, so every attempt can be read.
+    rows = spark.read.parquet(rows_path).drop("batch", "attempt")
     bounds = rows.agg(F.min("window_id"), F.max("window_id")).first()
     grid = set(range(bounds[0], bounds[1] + 1))
     if closed_before_us is None:
@@ -192,7 +194,9 @@ def stream_drift(
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*cols).dropDuplicates(["prediction_id"]).withColumn("window_id", _window_id()).cache()
         touched = {r[0] for r in rows.select("window_id").distinct().collect()}
-        rows.write.partitionBy("window_id").parquet(
+        # Rebalance by window so each window is written as a few files; adaptive
+        # execution splits a window that holds a large share of the batch.
+        rows.hint("rebalance", "window_id").write.partitionBy("window_id").parquet(
             os.path.join(out, "rows", f"batch={batch_id}", f"attempt={uuid.uuid4().hex}")
         )
         newest = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
