@@ -39,7 +39,7 @@ def approx_baseline(spark: SparkSession, root: str) -> DataFrame:
     return drift.approx_baseline(card_features(spark, root))
 
 
-def _saved_baseline(spark: SparkSession, root: str) -> DataFrame:
+def saved_baseline(spark: SparkSession, root: str) -> DataFrame:
     """The baseline as the scheduled check sees it: written as a document, then read back (small, cached)."""
     out = scratch_dir(spark, "baseline")
     drift.write_baseline_document(baseline_from_training(spark, root), out)
@@ -54,7 +54,7 @@ def unique_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_bins(spark: SparkSession, root: str) -> DataFrame:
     """Every logged feature value of every prediction with its baseline bin."""
-    baseline = _saved_baseline(spark, root)
+    baseline = saved_baseline(spark, root)
     values = drift.feature_values(unique_predictions(spark, root), DRIFT_FEATURES, ["prediction_id"])
     return drift.assign_bins(values, baseline).select("prediction_id", "feature", "value", "bin")
 
@@ -66,19 +66,19 @@ def _binned_log(spark: SparkSession, root: str, baseline: DataFrame) -> DataFram
 
 def bin_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of logged predictions per baseline bin, empty bins included."""
-    baseline = _saved_baseline(spark, root)
+    baseline = saved_baseline(spark, root)
     return drift.bin_distribution(_binned_log(spark, root, baseline))
 
 
 def psi_uniform(spark: SparkSession, root: str) -> DataFrame:
     """PSI of each logged feature, assuming each baseline bin held a tenth."""
-    baseline = _saved_baseline(spark, root)
+    baseline = saved_baseline(spark, root)
     return drift.feature_psi(_binned_log(spark, root, baseline), baseline, mode="uniform")
 
 
 def psi_empirical(spark: SparkSession, root: str) -> DataFrame:
     """PSI of each logged feature against the baseline's real bin shares."""
-    baseline = _saved_baseline(spark, root)
+    baseline = saved_baseline(spark, root)
     return drift.feature_psi(_binned_log(spark, root, baseline), baseline, mode="empirical")
 
 
@@ -102,7 +102,7 @@ def drift_check(
     use_utc(spark)
     log = tables.read_table(spark, root, "prediction_log")
     as_of_us = preds.to_micros(as_of) if as_of is not None else log.agg(F.unix_micros(F.max("ts"))).first()[0]
-    baseline = _saved_baseline(spark, root)
+    baseline = saved_baseline(spark, root)
     as_of_col = F.timestamp_micros(F.lit(as_of_us))
     recent = preds.unique_predictions(preds.recent(log, as_of_us, lookback_hours)).withColumn("as_of", as_of_col)
     sizes = spark.range(1).select(as_of_col.alias("as_of"))
@@ -157,7 +157,7 @@ def backfill_reports(predictions: DataFrame, baseline: DataFrame, hours: int = W
 
 def drift_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Drift reports for every six-hour window of the whole prediction log."""
-    baseline = _saved_baseline(spark, root)
+    baseline = saved_baseline(spark, root)
     return backfill_reports(unique_predictions(spark, root), baseline)
 
 

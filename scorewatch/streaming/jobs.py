@@ -186,7 +186,7 @@ def stream_drift(
     lateness and the final reports equal the batch replay.
     """
     out = out or scratch_dir(spark, "stream-drift")
-    baseline = drift_jobs._saved_baseline(spark, root)
+    baseline = drift_jobs.saved_baseline(spark, root)
     cols = ["prediction_id", "ts", *DRIFT_FEATURES]
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
     last_batch = {"id": -1}

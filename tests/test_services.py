@@ -121,3 +121,22 @@ def test_service_scenario_as_change_log(spark):
     checked = {r["seq"]: r for r in tk.validate_task_changes(spark.createDataFrame(rows, TASK_CHANGES)).collect()}
     assert checked[4]["reason"] == "title is required"
     assert checked[7]["reason"] == "done must be a boolean"
+
+
+def test_titles_are_trimmed_like_javascript(spark):
+    # Made-up task changes with Unicode white space around titles.
+    rows = [
+        (1, "create", 1, '{"title": "\\u00a0\\u2003 Plan \\t trip\\n\\u3000"}'),
+        (2, "create", 2, '{"title": "\\u00a0\\u2003\\t"}'),
+        (3, "update", 1, '{"title": 5}'),
+        (4, "update", 1, '{"done": null}'),
+        (5, "update", 1, '{"title": " Done ", "done": false, "extra": [1]}'),
+        (6, "Update", 1, '{"done": true}'),
+    ]
+    got = {r["seq"]: r for r in tk.validate_task_changes(spark.createDataFrame(rows, TASK_CHANGES)).collect()}
+    assert got[1]["title"] == "Plan \t trip" and got[1]["ok"]
+    assert got[2]["reason"] == "title is required"
+    assert got[3]["reason"] == "title must be a non-empty string"
+    assert got[4]["reason"] == "done must be a boolean"
+    assert got[5]["title"] == "Done" and got[5]["done"] is False
+    assert got[6]["reason"] == "bad_op"
