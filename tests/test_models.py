@@ -72,3 +72,40 @@ def test_mlp_law(spark, small):
     probs = scored.toPandas().fraud_probability
     assert probs.between(0, 1).all()
     assert auc is None or auc >= 0.85
+
+
+def test_boosted_trees_law(spark, medium):
+    # Run where the validation split holds enough positives (21) for its AUC to be measurable.
+    from pyspark.sql import functions as F
+
+    from scorewatch.operators import evaluation as ev
+
+    scored = models.train_boosted_trees(spark, medium).cache()
+    val = scored.where(F.col("split") == "validation").select(
+        F.lit("m").alias("score_column"), F.col("fraud_probability").alias("score"), F.col("is_fraud").alias("label")
+    )
+    auc = ev.roc_auc(val).first()["roc_auc"]
+    assert scored.toPandas().fraud_probability.between(0, 1).all()
+    assert auc >= 0.9
+
+
+def test_batch_scoring_rows(spark, small, tmp_out):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from scorewatch.operators import scoring as sc
+    from scorewatch.plans import scoring
+    from scorewatch.sources import tables
+
+    out = scoring.batch_score_job(spark, small, tmp_out + "/score").toPandas()
+    valid = sc.validate_requests(tables.read_table(spark, small, "score_requests")).where(F.col("valid")).count()
+    assert len(out) == valid
+    assert out.prediction_id.is_unique
+    assert out.fraud_probability.between(0, 1).all()
+    assert ((out.fraud_probability >= 0.5) | ~out.is_fraud).all()
+    epoch = out.ts.map(lambda t: int(t.replace(tzinfo=dt.timezone.utc).timestamp() // 1))
+    assert (out.expires_at == epoch + 30 * 24 * 3600).all()
+    assert (out.log_date == out.ts.map(lambda t: t.date())).all()
+    again = scoring.batch_score_job(spark, small, tmp_out + "/score-again").toPandas()
+    assert set(again.prediction_id) == set(out.prediction_id)
