@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from scorewatch.operators import predictions as preds
 from scorewatch.operators.ranking import exact_quantiles
 from scorewatch.plans.features import card_features
 from scorewatch.schemas import DRIFT_FEATURES
-from scorewatch.session import scratch_dir, use_utc
+from scorewatch.session import scratch_dir, shared_root, use_utc
 from scorewatch.sources import tables
 
 WINDOW_HOURS = 6
@@ -24,12 +26,57 @@ def baseline_from_training(spark: SparkSession, root: str, digits: int | None =
     return drift.compute_baseline(card_features(spark, root), DRIFT_FEATURES, digits)
 
 
-def compute_baseline(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the drift baseline, write it as a JSON document and read it back."""
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_fingerprint(spark: SparkSession, path: str) -> str:
+    """A key that changes whenever a file of the table at `path` is added, removed or rewritten (metadata only)."""
+    hpath, fs = _fs(spark, path)
+    files = fs.listFiles(hpath, True)
+    entries = []
+    while files.hasNext():
+        status = files.next()
+        entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:20]
+
+
+def _published_documents(spark: SparkSession, folder: str) -> list[str]:
+    """Complete baseline documents (those with a success marker) under `folder`, oldest first."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    docs = []
+    for status in fs.listStatus(hpath):
+        sub = status.getPath()
+        if status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
+            docs.append((status.getModificationTime(), sub.toString()))
+    return [d for _, d in sorted(docs)]
+
+
+def _baseline_folder(spark: SparkSession, root: str, digits: int | None) -> str:
+    key = table_fingerprint(spark, tables.table_path(root, "card_txns"))
+    return os.path.join(shared_root(spark), "baselines", f"{key}-d{digits}")
+
+
+def publish_baseline(spark: SparkSession, root: str, digits: int | None = drift.DEFAULT_DIGITS) -> str:
+    """Compute the baseline of the training table under `root` and publish it as a new document; returns its path.
+
+    Documents live in the shared folder under a key of the training table's
+    files, so drift jobs find the baseline of exactly the data they were
+    trained on.
+    """
+    out = os.path.join(_baseline_folder(spark, root, digits), uuid.uuid4().hex)
+    drift.write_baseline_document(baseline_from_training(spark, root, digits), out)
+    return out
+
+
+def compute_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Build the drift baseline, publish it as a JSON document and read it back."""
     use_utc(spark)
-    out = out or scratch_dir(spark, "baseline")
-    drift.write_baseline_document(baseline_from_training(spark, root), out)
-    doc = drift.read_baseline_document(spark, out)
+    doc = drift.read_baseline_document(spark, publish_baseline(spark, root))
     return doc.orderBy(drift._feature_order(DRIFT_FEATURES))
 
 
@@ -39,11 +86,16 @@ def approx_baseline(spark: SparkSession, root: str) -> DataFrame:
     return drift.approx_baseline(card_features(spark, root))
 
 
-def saved_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """The baseline as the scheduled check sees it: written as a document, then read back (small, cached)."""
-    out = scratch_dir(spark, "baseline")
-    drift.write_baseline_document(baseline_from_training(spark, root), out)
-    return drift.read_baseline_document(spark, out).cache()
+def saved_baseline(spark: SparkSession, root: str, digits: int | None = drift.DEFAULT_DIGITS) -> DataFrame:
+    """The baseline document of the training table under `root`, as the scheduled check reads it.
+
+    The newest published document for the table's current files is read; if
+    there is none, the baseline is computed and published first.
+    """
+    use_utc(spark)
+    docs = _published_documents(spark, _baseline_folder(spark, root, digits))
+    path = docs[-1] if docs else publish_baseline(spark, root, digits)
+    return drift.read_baseline_document(spark, path).cache()
 
 
 def unique_predictions(spark: SparkSession, root: str) -> DataFrame:
