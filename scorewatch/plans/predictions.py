@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorewatch.operators import predictions as preds
 from scorewatch.session import scratch_dir, use_utc
-from scorewatch.sources import tables
+from scorewatch.sources import files, tables
 
 DEFAULT_RETENTION_AS_OF = dt.datetime(2026, 12, 15, tzinfo=dt.timezone.utc)
 
@@ -53,7 +53,7 @@ def _replace_partitions(spark: SparkSession, table: str, staging: str, dates: li
     overwrite; partitions whose rows all expired are removed.
     """
     staged_dates = set()
-    if os.path.isdir(staging) and any(d.startswith("log_date=") for d in os.listdir(staging)):
+    if any(d.startswith("log_date=") for d in files.list_names(staging)):
         staged = spark.read.parquet(staging)
         staged_dates = {r[0] for r in staged.select("log_date").distinct().collect()}
         staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_date").parquet(table)

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewatch.schemas import FEATURES, TABLES
+from scorewatch.sources import files
 
 
 def table_path(root: str, name: str) -> str:
     """Location of table `name` under `root`: `<name>.parquet` if present, else `<name>`."""
     candidate = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(candidate):
+    if files.exists(candidate):
         return candidate
     return os.path.join(root, name)
 
@@ -108,10 +109,9 @@ def new_snapshot(path: str) -> str:
 
 def latest_snapshot(path: str) -> str:
     """The newest snapshot folder of table folder `path`, or `path` itself when it has none."""
-    if os.path.isdir(path):
-        snaps = sorted(d for d in os.listdir(path) if d.startswith(SNAPSHOT_PREFIX))
-        if snaps:
-            return os.path.join(path, snaps[-1])
+    snaps = sorted(d for d in files.list_names(path) if d.startswith(SNAPSHOT_PREFIX))
+    if snaps:
+        return os.path.join(path, snaps[-1])
     return path
 
 
@@ -124,9 +124,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     path = latest_snapshot(path)
     if path.endswith(".csv"):
         return read_csv_table(spark, path, FEATURES)
-    if path.endswith(".parquet") or not os.path.isdir(path) or any(
-        f.endswith(".parquet") for f in os.listdir(path)
-    ):
+    if path.endswith(".parquet") or not files.is_dir(path) or any(f.endswith(".parquet") for f in files.list_names(path)):
         return spark.read.parquet(path)
     return read_csv_table(spark, path, FEATURES)
 

@@ -30,6 +30,7 @@ from scorewatch.plans import scoring
 from scorewatch.plans.monitoring import notify
 from scorewatch.schemas import DRIFT_FEATURES, TABLES
 from scorewatch.session import scratch_dir, use_utc
+from scorewatch.sources import files
 from scorewatch.sources.tables import table_path
 
 
@@ -40,7 +41,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if os.path.isfile(path):
+    if files.is_file(path):
         # A file source lists a folder or a glob; a one-character class makes
         # the single file a glob that matches only itself.
         path = f"{path[:-1]}[{path[-1]}]"
@@ -48,7 +49,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 
 
 def _exists(path: str) -> bool:
-    return os.path.isdir(path) and any(not f.startswith(("_", ".")) for f in os.listdir(path))
+    return files.has_data(path)
 
 
 def write_batch_partial(df: DataFrame, folder: str, batch_id: int) -> None:

@@ -140,3 +140,13 @@ def test_titles_are_trimmed_like_javascript(spark):
     assert got[4]["reason"] == "done must be a boolean"
     assert got[5]["title"] == "Done" and got[5]["done"] is False
     assert got[6]["reason"] == "bad_op"
+
+
+def test_order_intake_continues_ids_after_the_largest_written(spark, small, tmp_out):
+    from scorewatch.plans import services
+
+    first = [r["id"] for r in services.order_intake(spark, small, tmp_out + "/intake").collect()]
+    second = [r["id"] for r in services.order_intake(spark, small, tmp_out + "/intake").collect()]
+    n = len(first)
+    assert sorted(first) == list(range(1, n + 1))
+    assert sorted(second) == list(range(n + 1, 2 * n + 1))
