@@ -10,9 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(path: str):
-    spark = SparkSession.getActiveSession()
-    if spark is None:
-        raise RuntimeError("no active Spark session")
+    # The active session is thread-local; outside it, reuse the existing default session.
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
