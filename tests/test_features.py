@@ -132,3 +132,27 @@ def test_csv_roundtrip_of_dirty_table_is_exact(spark, data_root, tmp_out):
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0
     assert original.exceptAll(back).count() == 0
+
+
+def test_latest_features_match_python_on_the_history(spark, medium, tmp_out):
+    import datetime as dt
+    import re
+
+    import pandas as pd
+
+    from scorewatch.plans import features as jobs
+
+    raw = pd.read_parquet(f"{medium}/feature_records.parquet")
+    iso = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$")
+    best, counts = {}, {}
+    for tid, text in zip(raw["transaction_id"], raw["event_time"]):
+        if text is None or not iso.match(text):
+            continue
+        try:
+            t = dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        except ValueError:
+            continue
+        counts[tid] = counts.get(tid, 0) + 1
+        best[tid] = max(best.get(tid, t), t)
+    got = {r["transaction_id"]: (r["event_time"], r["n_versions"]) for r in jobs.latest_features(spark, medium, tmp_out + "/store").collect()}
+    assert got == {k: (best[k], counts[k]) for k in best}
