@@ -94,3 +94,24 @@ def test_score_drift_of_identical_distributions_is_zero(spark):
     shifted = spark.createDataFrame([("d1", 0.99)] * 40, "day string, score double")
     moved = jobs.score_drift_between(ref, shifted, ["day"]).first()
     assert moved["psi"] > 1.0 and moved["n_candidate"] == 40 and moved["n_reference"] == 500
+
+
+def test_approx_baseline_edges_meet_the_rank_bound(spark, medium):
+    import math as m
+
+    from scorewatch.plans import drift as jobs
+    from scorewatch.plans.features import card_features
+    from scorewatch.schemas import DRIFT_FEATURES
+
+    values = drift.feature_values(card_features(spark, medium), DRIFT_FEATURES).toPandas()
+    for row in jobs.approx_baseline(spark, medium).collect():
+        v = values.loc[values.feature == row["feature"], "value"].to_numpy()
+        n = len(v)
+        edges = row["bin_edges"]
+        assert edges[0] == float("-inf") and edges[-1] == float("inf")
+        assert all(a <= b for a, b in zip(edges[1:10], edges[2:10]))
+        for k in range(1, 10):
+            e = edges[k]
+            assert (v == e).any()
+            assert (v < e).sum() <= m.ceil(0.1 * k * n + 0.001 * n)
+            assert (v <= e).sum() >= m.floor(0.1 * k * n - 0.001 * n)
