@@ -286,3 +286,28 @@ def test_http_metrics_match_minute_by_minute_counts(spark, small):
     for k, v in expected.items():
         assert got[k][:5] == tuple(int(x) for x in v[:5])
         assert got[k][5] == pytest.approx(v[5], rel=1e-9, abs=1e-12)
+
+
+def test_approx_latency_percentiles_meet_the_rank_bound(spark, medium):
+    import math as m
+
+    import pandas as pd
+
+    from scorewatch.plans import monitoring
+
+    raw = pd.read_parquet(f"{medium}/http_requests.parquet")
+    raw["job"] = raw["job"].astype(object)
+    raw = raw[raw["duration_s"].notna()]
+    us = raw["ts"].astype("int64") // 1000 if str(raw["ts"].dtype).startswith("datetime64[ns") else raw["ts"].astype("int64")
+    raw = raw.assign(hour=(us // (3600 * 10**6)) * 3600)
+    groups = {k: g["duration_s"].to_numpy() for k, g in raw.groupby(["job", "hour"])}
+    got = monitoring.approx_latency_percentiles(spark, medium).select("job", F.unix_seconds("hour").alias("h"), "n", "p50", "p95", "p99").collect()
+    assert len(got) == len(groups)
+    for r in got:
+        v = groups[(r["job"], r["h"])]
+        n = len(v)
+        assert r["n"] == n
+        for q, value in [(0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])]:
+            assert (v == value).any()
+            assert (v < value).sum() <= m.ceil(q * n + 0.01 * n)
+            assert (v <= value).sum() >= m.floor(q * n - 0.01 * n)
