@@ -81,3 +81,14 @@ def test_fixed_model_flags_at_one_half(spark):
     row = spark.createDataFrame([(10.0, 0, 0.0, 0, 0, 0, 0)], "amount_log double, txn_count_last_hour int, distance_from_home_km double, is_night int, new_card int, merchant_online int, merchant_electronics int")
     p = row.select(sc.fixed_model_probability().alias("p")).first()["p"]
     assert p == pytest.approx(0.5)
+
+
+def test_variant_share_on_the_request_table(spark, medium):
+    from scorewatch.plans import scoring
+
+    rows = scoring.assign_variant(spark, medium).collect()
+    n = len(rows)
+    assert n == len({r["request_id"] for r in rows})
+    share = sum(r["variant"] == "canary" for r in rows) / n
+    assert abs(share - 0.2) <= 4 * (0.16 / n) ** 0.5
+    assert {r["variant"] for r in rows} <= {"stable", "canary"}
