@@ -115,3 +115,15 @@ def test_approx_baseline_edges_meet_the_rank_bound(spark, medium):
             assert (v == e).any()
             assert (v < e).sum() <= m.ceil(0.1 * k * n + 0.001 * n)
             assert (v <= e).sum() >= m.floor(0.1 * k * n - 0.001 * n)
+
+
+def test_training_features_have_zero_empirical_psi_against_their_baseline(spark, medium):
+    from scorewatch.plans import drift as jobs
+    from scorewatch.plans.features import card_features
+    from scorewatch.schemas import DRIFT_FEATURES
+
+    baseline = jobs.saved_baseline(spark, medium)
+    values = drift.feature_values(card_features(spark, medium), DRIFT_FEATURES)
+    psi = drift.feature_psi(drift.assign_bins(values, baseline), baseline, mode="empirical").collect()
+    assert len(psi) == len(DRIFT_FEATURES)
+    assert all(abs(r["psi"]) < 1e-12 for r in psi)
