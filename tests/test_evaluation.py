@@ -66,3 +66,19 @@ def test_scaler_uses_population_deviation(spark):
     assert stats["a"] == (2.0, 1.0) and stats["b"] == (5.0, 1.0)
     out = ev.apply_scaler(df, stats).collect()
     assert [r["a"] for r in out] == [-1.0, 1.0, None]
+
+
+def test_split_on_card_txns_is_exact_and_independent_of_partitioning(spark, medium):
+    from scorewatch.plans import models
+
+    first = models.stratified_split(spark, medium).toPandas()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = models.stratified_split(spark, medium).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for label, g in first.groupby("is_fraud"):
+        assert (g.split == "validation").sum() == round(0.2 * len(g))
+    key = lambda d: sorted(map(tuple, d[["transaction_id", "is_fraud", "split"]].values.tolist()))
+    assert key(first) == key(second)
