@@ -1,10 +1,12 @@
 """Near copies by the Jaccard similarity of word shingles, without comparing all pairs.
 
-Each document is the set of its distinct shingles (runs of `width` words).  Shingles are ordered by a hash.  An index
-lists, for each pair of neighbouring shingles among a set's first positions in that order, the sets that have it there;
-all later positions are skipped.  Two sets above the threshold have such a pair in common: for up to `POSITIONS`
-shingles in both together always, for larger sets with a chance of missing it below 1e-11 at a similarity of 0.85
-(0.44 to the power of POSITIONS).  Candidates are then checked on the whole sets, so no link is wrong.
+Each document is the set of its distinct shingles (runs of `width` words), ordered by a hash.  An index lists, for each
+shingle, the sets that have it among their first positions; all later positions are skipped.  Linked sets share most of
+these shingles.  A first index of FIRST positions therefore finds the few sets that have enough company at all, and a
+second one, of these sets alone and with SECOND positions, finds who goes with whom.  There each set leaves out its most
+common shingles, as many as it is sure to share besides one more, which skips the long lists of a family of variants.
+For sets that the positions cover no linked pair is missed; for larger ones the chance is below 1e-9 for a pair at the
+threshold (`spare`), and less above it.  Candidates are then checked on the whole sets, so no link is wrong.
 
 Answers are shared between similar sets.  First each set is compared only with the smallest set of each of its lists.
 Sets that this links have one answer, their component; only pairs from different components are compared afterwards.
@@ -13,17 +15,18 @@ A large group of near copies therefore costs about one comparison per copy, not
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewatch.llm.components import components
 from scorewatch.llm.tables import narrow_side, stored
 
-POSITIONS = 32
+FIRST, SECOND = 64, 256
 #: Bytes of text that a task hashes at once.
 PIECE = 1 << 21
 
@@ -87,6 +90,19 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         i = j
 
 
+def spare(percent: int, positions: int, risk: float = 1e-9) -> int:
+    """How many of the first `positions` shingles two large linked sets share, less one, but for a chance of `risk`.
+
+    Of the first shingles of both sets together, each is shared with a chance of `percent`.
+    """
+    share, chance = percent / 100, 0.0
+    for shared in range(positions + 1):
+        chance += math.comb(positions, shared) * share**shared * (1 - share) ** (positions - shared)
+        if chance > risk:
+            return max(shared - 1, 0)
+    return 0
+
+
 def _sketches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,8 +110,7 @@ def _sketches(width: int):
             for s in shingle_sets(batch.column(1), width):
                 sizes.append(len(s))
                 marks.append(int(_mix(s + _STEP).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
-                head = s[: POSITIONS + 1]
-                keys.append(_mix(head[:-1] * _STEP + head[1:]).view(np.int64) if len(s) > 1 else s.view(np.int64))
+                keys.append(s[:FIRST].view(np.int64))
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate([*keys, np.zeros(0, np.int64)]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), lists], ["id", "n", "mark", "keys"])
 
@@ -114,11 +129,20 @@ def _whole_sets(width: int):
     return run
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _sure(percent: int, positions: int) -> Column:
+    """How many of its first shingles a set shares with any linked one, less one."""
+    covered = F.ceil(F.col("n") * percent / 100) - 1
+    return F.when(100 * F.col("n") <= percent * positions, covered).otherwise(spare(percent, positions))
+
+
+def _lists(sets: DataFrame) -> DataFrame:
+    """(id, n, key, members) for the keys that several sets have."""
+    entries = sets.select("id", "n", F.explode("keys").alias("key"))
+    return entries.join(entries.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "key")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the threshold."""
-    wanted = narrow_side(stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared"))
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(_whole_sets(width), "id long, shingles array<long>")
-    sets = stored(sets.distinct(), "sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
@@ -140,20 +164,30 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     first = stored(full.groupBy("mark", "n", "keys").agg(F.min("id").alias("first")), "distinct-sets")
 
     # Equal sets meet in their smallest id, and only that one is compared with others.
-    entries = first.select(F.col("first").alias("id"), "n", F.explode("keys").alias("key"))
-    lists = entries.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
-    entries = stored(entries.join(lists.drop("members"), "key"), "lists")
-    by_head = _linked(entries.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct(), texts, width, percent)
-    by_head = stored(by_head, "head-links")
+    company = _lists(first.withColumnRenamed("first", "id")).groupBy("id", "n").count().where(F.col("count") > _sure(percent, FIRST))
+    company = narrow_side(stored(company.select("id").distinct(), "company"))
+    sets = texts.join(company, "id", "left_semi").mapInArrow(_whole_sets(width), "id long, shingles array<long>")
+    sets = stored(sets.distinct(), "sets")
+
+    common = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("members"), "key"))
+    lists = _lists(sets.select("id", F.size("shingles").alias("n"), F.slice("shingles", 1, SECOND).alias("keys")))
+    lists = lists.withColumn("common", common).where(F.col("common") > _sure(percent, SECOND)).select("id", "n", "key", "common")
+    heads = lists.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1").drop("members")
+    entries = stored(lists.join(heads, "key"), "lists")
+    by_head = entries.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+    by_head = stored(_linked(by_head, sets, percent), "head-links")
 
     known = components(by_head)
     named = entries.drop("head").join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
-    a, b = (named.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "component_id")]) for s in "ab")
+    a, b = (named.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "n", "common", "component_id")]) for s in "ab")
     near_in_size = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    rest = a.join(b, "key").where((F.col("id_a") < F.col("id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & near_in_size)
+    # Of the shingles that a pair shares, the rarest has all others among those more common in either set.
+    whole = 100 * F.greatest("n_a", "n_b") <= percent * SECOND
+    enough = F.when(whole, F.least("common_a", "common_b") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).otherwise(True)
+    rest = a.join(b, "key").where(enough & (F.col("id_a") < F.col("id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & near_in_size)
     rest = stored(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "pairs")
     copies = full.join(first, ["mark", "n", "keys"]).where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    found = components(by_head.union(_linked(rest, texts, width, percent)).union(copies))
+    found = components(by_head.union(_linked(rest, sets, percent)).union(copies))
     return rows.join(found, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
