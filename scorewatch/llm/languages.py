@@ -8,18 +8,21 @@ one that codes it in the fewest bits.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDER = 4
 UNKNOWN = "und"
 #: Words whose costs a worker keeps.
 KEPT_WORDS = 300_000
+#: Texts scored at once.
+TEXTS = 256
 
 #: A-Z in lower case; ASCII characters that are not letters end a word.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -38,65 +41,80 @@ class LanguageModel:
             for end in range(2, len(coded) + 1):
                 for start in range(max(end - ORDER - 1, 0), end):
                     self.counts[coded[start:end]][i] += n
-        self.counts = dict(self.counts)
-
-    def start(self) -> None:
-        """Prepares scoring; called once per task."""
-        self.follow = defaultdict(lambda: np.zeros((2, len(self.languages))))
-        for gram, counts in self.counts.items():
-            n = np.array(counts)
-            self.follow[gram[:-1]] += (n, n > 0)
-        self.follow.default_factory = None
-        self.steps: dict[bytes, np.ndarray] = {}
+        self.counts, self.name = dict(self.counts), uuid.uuid4().hex
+
+    def prepare(self) -> None:
+        """Sorts the counts into arrays for scoring.  A sequence is one number, its last byte lowest; no byte is 0."""
+        grams = np.array([int.from_bytes(g) for g in self.counts], np.uint64)
+        counts = np.array(list(self.counts.values()), np.int64).reshape(-1, len(self.languages))
+        order = np.argsort(grams)
+        self.grams, self.seen = grams[order], counts[order]
+        self.contexts, place = np.unique(self.grams >> np.uint64(8), return_inverse=True)
+        self.totals, self.kinds = (np.zeros((len(self.contexts), len(self.languages)), np.int64) for _ in range(2))
+        np.add.at(self.totals, place, self.seen)
+        np.add.at(self.kinds, place, self.seen > 0)
         self.rows: dict[bytes, int] = {}
-        self.bits = np.zeros((KEPT_WORDS, len(self.languages)))
-
-    def _step(self, gram: bytes) -> np.ndarray:
-        """Bits for the last byte of `gram` after the bytes before it, by language."""
-        bits, left = np.zeros(len(self.languages)), np.ones(len(self.languages), bool)
-        for start in range(len(gram)):
-            seen = self.follow.get(gram[start:-1])
-            if seen is None:
-                continue
-            count, (total, kinds) = np.array(self.counts.get(gram[start:], [0] * len(left))), seen
-            cost = -np.log2(np.where(count > 0, count, np.maximum(kinds, 1)) / np.maximum(total + kinds, 1))
-            bits += np.where(left & (total > 0), cost, 0)
-            left &= count == 0
+        self.bits = np.zeros((0, len(self.languages)))
+
+    def _steps(self, grams: np.ndarray) -> np.ndarray:
+        """Bits for the last byte of each sequence after the bytes before it, by language."""
+        bits = np.zeros((len(grams), len(self.languages)))
+        left = np.ones_like(bits, bool)
+        for length in range(ORDER + 1, 0, -1):
+            part = grams & np.uint64((1 << 8 * length) - 1)
+            at, context = (np.minimum(np.searchsorted(known, x), len(known) - 1) for known, x in ((self.grams, part), (self.contexts, part >> np.uint64(8))))
+            count = np.where((self.grams[at] == part)[:, None], self.seen[at], 0)
+            known = (self.contexts[context] == part >> np.uint64(8)) & (part >> np.uint64(8 * length - 8) > 0)
+            total, kinds = self.totals[context], self.kinds[context]
+            coded = left & known[:, None] & (total > 0)
+            bits -= np.where(coded, np.log2(np.where(count > 0, count, np.maximum(kinds, 1)) / np.maximum(total + kinds, 1)), 0)
+            left &= ~(coded & (count > 0))
         return bits + 8 * left
 
-    def _word(self, word: bytes) -> np.ndarray:
-        coded, bits = b" " + word + b" ", np.zeros(len(self.languages))
-        for end in range(2, len(coded) + 1):
-            gram = coded[max(end - ORDER - 1, 0) : end]
-            if gram not in self.steps:
-                if len(self.steps) > KEPT_WORDS:
-                    self.steps.clear()
-                self.steps[gram] = self._step(gram)
-            bits = bits + self.steps[gram]
-        return bits
-
-    def code_lengths(self, text: str) -> tuple[np.ndarray, int]:
-        """Bits for the whole text by language, and the number of bytes coded."""
-        words, bits, size = text.encode("utf-8", "replace").translate(_FOLD).split(), np.zeros(len(self.languages)), 0
-        for i in range(0, len(words), 10_000):
-            part = words[i : i + 10_000]
-            if len(self.rows) + len(part) > KEPT_WORDS:
-                self.rows.clear()
-            for word in set(part) - self.rows.keys():
-                self.rows[word] = len(self.rows)
-                self.bits[self.rows[word]] = self._word(word)
-            bits += self.bits[[self.rows[w] for w in part]].sum(0)
-            size += sum(map(len, part)) + len(part)
-        return bits, size
-
-    def identify(self, text: str | None) -> tuple[str, float, float]:
-        """Language, its probability when all are equally likely before, and bits per byte."""
-        if not text or not self.languages or not any(c.isalpha() for c in text):
-            return UNKNOWN, 0.0, 0.0
-        bits, size = self.code_lengths(text)
-        best = int(bits.argmin())
-        odds = sum(2.0 ** max(-(b - bits[best]), -1000.0) for b in bits)
-        return self.languages[best], 1 / odds, float(bits[best]) / max(size, 1)
+    def _learn_words(self, words: list[bytes]) -> None:
+        """Adds the costs of new words, each coded between two spaces."""
+        data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint64)
+        spaces = np.flatnonzero(data == 32)
+        offset = np.arange(1, len(data)) - np.repeat(spaces[:-1], np.diff(spaces))
+        grams = data[1:].copy()
+        for back in range(1, ORDER + 1):
+            before = np.concatenate([np.zeros(back - 1, np.uint64), data[: len(data) - back]])
+            grams |= np.where(offset >= back, before, np.uint64(0)) << np.uint64(8 * back)
+        distinct, place = np.unique(grams, return_inverse=True)
+        costs = np.add.reduceat(self._steps(distinct)[place], spaces[:-1], axis=0)
+        self.rows.update(zip(words, range(len(self.rows), len(self.rows) + len(words))))
+        self.bits = np.concatenate([self.bits, costs])
+
+    def identify(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """Language, its probability when all are equally likely before, and bits per byte, for each text."""
+        split = [(t or "").encode("utf-8", "replace").translate(_FOLD).split() for t in texts]
+        if len(self.rows) > KEPT_WORDS:
+            self.rows, self.bits = {}, self.bits[:0]
+        new = list(set().union(*split) - self.rows.keys())
+        if new and self.languages:
+            self._learn_words(new)
+        found = []
+        for text, words in zip(texts, split):
+            if not words or not self.languages or not any(c.isalpha() for c in text):
+                found.append((UNKNOWN, 0.0, 0.0))
+                continue
+            bits = self.bits[[self.rows[w] for w in words]].sum(0)
+            best = int(bits.argmin())
+            odds = sum(2.0 ** max(bits[best] - b, -1000.0) for b in bits)
+            found.append((self.languages[best], 1 / odds, float(bits[best]) / (sum(map(len, words)) + len(words))))
+        return found
+
+
+#: The model that this process prepared last; its tasks share it and the words it knows.
+_PREPARED: dict[str, LanguageModel] = {}
+
+
+def _prepared(model: LanguageModel) -> LanguageModel:
+    if model.name not in _PREPARED:
+        model.prepare()
+        _PREPARED.clear()
+        _PREPARED[model.name] = model
+    return _PREPARED[model.name]
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", texts_per_language: int = 200, longest: int = 20_000) -> LanguageModel:
@@ -114,10 +132,13 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", t
 def identify(model: LanguageModel, text: Column) -> Column:
     """A struct of lang_pred, score (0 to 1) and bits_per_byte.  Null texts and texts without letters are `und`, with 0."""
 
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")
     def run(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model.start()
+        own = _prepared(shared.value)
         for part in parts:
-            yield pd.DataFrame([model.identify(t) for t in part], columns=["lang_pred", "score", "bits_per_byte"])
+            found = [x for i in range(0, len(part), TEXTS) for x in own.identify(part.iloc[i : i + TEXTS].tolist())]
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "bits_per_byte"])
 
     return run(text)
