@@ -126,7 +126,7 @@ def _auc_from_counts(cum: DataFrame, key: str) -> DataFrame:
         key,
         F.col("n_pos").cast("long"),
         F.col("n_neg").cast("long"),
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_area") / (F.col("n_pos") * F.col("n_neg")).cast("double")).alias(
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_area") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias(
             "roc_auc"
         ),
     )
@@ -136,8 +136,8 @@ def approx_roc_auc(
     df: DataFrame,
     score_cols: Sequence[str],
     label_col: str,
-    n_bins: int = 2000,
-    accuracy: int = 20000,
+    n_bins: int = 250,
+    accuracy: int = 5000,
 ) -> DataFrame:
     """ROC area from scores binned at approximate quantiles; pairs in one bin count half.
 
@@ -155,7 +155,7 @@ def approx_roc_auc(
     ).first()
     splits = []
     for c in score_cols:
-        edges = sorted({e for e in (sketch[c] or []) if e is not None})
+        edges = sorted({e for e in (sketch[c] or []) if e is not None}) or [0.0]
         splits.append([float("-inf")] + edges + [float("inf")])
     clean = labelled.select(
         F.col(label_col).alias("label"),
@@ -175,4 +175,11 @@ def approx_roc_auc(
         ]
     )
     rows = binned.select("label", F.inline(pairs)).where(~F.col("_bad")).drop("_bad")
-    return roc_auc(rows)
+    return every_column(roc_auc(rows), score_cols)
+
+
+def every_column(areas: DataFrame, score_cols: Sequence[str]) -> DataFrame:
+    """`areas` with a row for each score column; one without labelled scores has no area."""
+    names = areas.sparkSession.createDataFrame([(c,) for c in score_cols], "score_column string")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_pos", "n_neg")]
+    return names.join(areas, "score_column", "left").select("score_column", *counts, "roc_auc")

@@ -59,16 +59,13 @@ def time_grid(spark: SparkSession, first: dt.datetime | int, last: dt.datetime |
 def recent(log: DataFrame, as_of: dt.datetime | int, lookback_hours: float, ts_col: str = "ts") -> DataFrame:
     """Rows with as_of - look-back <= ts <= as_of; both ends included.
 
-    The bounds are literals so the range reaches the Parquet scan as a pushed
-    filter, and log_date (written at most a day after ts) prunes partitions.
+    The bounds are literals, so the range reaches the Parquet scan as a pushed
+    filter.  Rows count however late they were logged.
     """
     end = from_micros(to_micros(as_of))
     start = end - dt.timedelta(hours=lookback_hours)
     ts = F.col(ts_col)
-    cond = (ts >= F.lit(start)) & (ts <= F.lit(end))
-    if "log_date" in log.columns:
-        cond = cond & (F.col("log_date") >= F.lit(start.date())) & (F.col("log_date") <= F.lit(end.date() + dt.timedelta(days=1)))
-    return log.where(cond)
+    return log.where((ts >= F.lit(start)) & (ts <= F.lit(end)))
 
 
 def retained(log: DataFrame, as_of: dt.datetime | int) -> DataFrame:

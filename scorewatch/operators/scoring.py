@@ -62,7 +62,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     parsed = requests.select(
         "*",
-        F.json_object_keys(F.col("body")).alias("_keys"),
+        F.when(rq.is_strict_object(F.col("body")), F.json_object_keys(F.col("body"))).alias("_keys"),
         F.from_json(F.col("body"), text_schema).alias("_f"),
     )
     numbers = parsed.select(

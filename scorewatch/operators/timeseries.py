@@ -28,7 +28,7 @@ SERIES_KEYS = SERIES_LABELS + ["le"]
 
 def full_match(value: Column, pattern: str) -> Column:
     """True when the whole value matches `pattern` (a null label counts as the empty string)."""
-    return F.coalesce(value, F.lit("")).rlike(f"^(?:{pattern})$")
+    return F.coalesce(value, F.lit("")).rlike(rf"\A(?:{pattern})\z")
 
 
 def select_series(

@@ -191,15 +191,8 @@ def fit_candidate(
     label_col: str = "is_fraud",
     positive_weight: float = 45.0,
 ) -> Model:
-    """Fit one candidate on standardised training rows.
-
-    Iterative fits make one pass per iteration, so the training rows are
-    first narrowed (without a shuffle) to about one partition per core.
-    """
+    """Fit one candidate on standardised training rows, in the partitions that they come in."""
     data = assemble(train, inputs).withColumn("_label", F.col(label_col).cast("double"))
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() > parallelism:
-        data = data.coalesce(parallelism)
     if model_type == "logistic_regression":
         data = balanced_weights(data, label_col).cache()
         n = data.count()

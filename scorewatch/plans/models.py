@@ -56,7 +56,7 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC area of raw risk columns used as fraud scores."""
     use_utc(spark)
     txns = tables.read_table(spark, root, "card_txns")
-    return ev.roc_auc(ev.score_rows(txns, RISK_COLUMNS, "is_fraud"))
+    return ev.every_column(ev.roc_auc(ev.score_rows(txns, RISK_COLUMNS, "is_fraud")), RISK_COLUMNS)
 
 
 def approx_roc_auc(spark: SparkSession, root: str) -> DataFrame:
@@ -192,13 +192,13 @@ def logistic_bundle(spark: SparkSession, root: str) -> tr.ModelBundle:
 
 
 def model_bundle_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Save the logistic bundle, load it in a new session, and score every complete row with both."""
+    """Save the logistic bundle, load it in a new session, and score every row with complete inputs, labelled or not, with both."""
     out = out or scratch_dir(spark, "bundle")
     bundle = logistic_bundle(spark, root)
     bundle.save(out)
     fresh = spark.newSession()
     loaded = tr.ModelBundle.load(fresh, out)
-    rows = tr.complete_rows(card_features(spark, root)).select("transaction_id", *MODEL_INPUTS)
+    rows = card_features(spark, root).select("transaction_id", *MODEL_INPUTS).dropna(subset=list(MODEL_INPUTS))
     before = bundle.score(rows, "score_before")
     both = loaded.score(before, "score_after")
     return both.select("transaction_id", "score_before", "score_after")

@@ -21,20 +21,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "scorewatch") -> SparkSession:
-    """A session with the settings the library expects (UTC, AQE, no UI)."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "scorewatch") -> SparkSession:
+    """A session with the settings the library expects (UTC, AQE, no UI); the cluster's own number of shuffle partitions by default."""
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.aggregatePushdown", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def use_utc(spark: SparkSession) -> None:

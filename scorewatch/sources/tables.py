@@ -108,10 +108,10 @@ def new_snapshot(path: str) -> str:
 
 
 def latest_snapshot(path: str) -> str:
-    """The newest snapshot folder of table folder `path`, or `path` itself when it has none."""
-    snaps = sorted(d for d in files.list_names(path) if d.startswith(SNAPSHOT_PREFIX))
-    if snaps:
-        return os.path.join(path, snaps[-1])
+    """The newest finished snapshot folder of table folder `path`, or `path` itself when it has none."""
+    for name in sorted(files.list_names(path), reverse=True):
+        if name.startswith(SNAPSHOT_PREFIX) and files.exists(os.path.join(path, name, "_SUCCESS")):
+            return os.path.join(path, name)
     return path
 
 

@@ -82,3 +82,12 @@ def test_split_on_card_txns_is_exact_and_independent_of_partitioning(spark, medi
         assert (g.split == "validation").sum() == round(0.2 * len(g))
     key = lambda d: sorted(map(tuple, d[["transaction_id", "is_fraud", "split"]].values.tolist()))
     assert key(first) == key(second)
+
+
+def test_area_of_very_many_rows_and_of_a_column_without_scores(spark):
+    # Made-up counts whose product doesn't fit a long.
+    counts = spark.createDataFrame([("s", 20_000_000_000, 1_000_000_000_000, 1_000_000_000_000)], "score_column string, _p long, _q long, _c long")
+    assert ev._auc_from_counts(counts, "score_column").first()["roc_auc"] == pytest.approx(0.5)
+    rows = spark.createDataFrame([(1, 0.9, None), (0, 0.1, None)], "label int, a double, b double")
+    for area in (ev.approx_roc_auc(rows, ["a", "b"], "label"), ev.every_column(ev.roc_auc(ev.score_rows(rows, ["a", "b"], "label")), ["a", "b"])):
+        assert {r["score_column"]: (r["n_pos"], r["roc_auc"]) for r in area.collect()} == {"a": (1, 1.0), "b": (0, None)}

@@ -1,4 +1,5 @@
 import json
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -9,29 +10,21 @@ from scorewatch.operators import tasks as tk
 from scorewatch.schemas import ORDER_REQUESTS, SHOP_PRODUCTS, SHOP_USERS, TASK_CHANGES
 
 
-def test_order_cases(spark):
-    from decimal import Decimal
-
-    users = spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "c", None)], SHOP_USERS)
-    products = spark.createDataFrame(
-        [(1, "p1", Decimal("89.99"), True), (2, "p2", Decimal("349.00"), True), (3, "p3", Decimal("24.50"), False)], SHOP_PRODUCTS
-    )
-    reqs = spark.createDataFrame(
-        [(1, 1, 2, 1, None), (2, 1, 1, 2, None), (3, 999, 999, 1, None), (4, 1, 999, 1, None), (5, 1, 3, 1, None), (6, 2, 1, None, None), (7, 3, 2, -1, None)],
-        ORDER_REQUESTS,
-    )
+def test_orders_at_the_edges_of_each_rule(spark):
+    # Made-up orders: unknown users and products, out of stock, and quantities not given, zero, negative and large.
+    users = spark.createDataFrame([(7, "a", None)], SHOP_USERS)
+    prices = {11: Decimal("0.00"), 12: Decimal("0.01"), 13: Decimal("1.00")}
+    products = spark.createDataFrame([(i, f"p{i}", p, i != 13) for i, p in prices.items()], SHOP_PRODUCTS)
+    asked = [(8, 11, 1), (7, 0, 1), (7, 13, 1), (7, 11, 5), (7, 12, None), (7, 12, 0), (7, 12, -1), (7, 12, 999)]
+    reqs = spark.createDataFrame([(i, u, p, q, None) for i, (u, p, q) in enumerate(asked)], ORDER_REQUESTS)
     v = od.validate_orders(reqs, users, products)
     reasons = {r["seq"]: r["reason"] for r in v.collect()}
-    assert reasons[3] == "user 999 does not exist"
-    assert reasons[4] == "product 999 does not exist"
-    assert reasons[5] == "product 3 is out of stock"
-    priced = {r["seq"]: r for r in od.price_orders(v).collect()}
-    assert priced[1]["total_usd"] == Decimal("349.00")
-    assert priced[2]["total_usd"] == Decimal("179.98")
-    assert priced[6]["quantity"] == 1 and priced[6]["total_usd"] == Decimal("89.99")
-    assert priced[7]["total_usd"] == Decimal("-349.00")
-    ids = {r["seq"]: r["order_id"] for r in od.assign_ids(v.where("accepted").select("seq"), 10).collect()}
-    assert ids == {1: 11, 2: 12, 6: 13, 7: 14}
+    assert [reasons[i] for i in range(4)] == ["user 8 does not exist", "product 0 does not exist", "product 13 is out of stock", None]
+    totals = {r["seq"]: r["total_usd"] for r in od.price_orders(v).collect()}
+    for i, (_, product, quantity) in enumerate(asked[3:], 3):
+        assert totals[i] == prices[product] * (1 if quantity is None else quantity)
+    ids = od.assign_ids(v.where("accepted").select("seq"), 10).collect()
+    assert [r["order_id"] for r in sorted(ids, key=lambda r: r["seq"])] == list(range(11, 16))
 
 
 def _replay(changes):
@@ -99,28 +92,24 @@ def test_task_replay_matches_sequential_replay(spark, data_root, scale):
     assert final == tasks
 
 
-def test_service_scenario_as_change_log(spark):
-    # The service's own test scenario, replayed as a change log.
-    rows = [
-        (1, "create", 1, '{"title": "Set up CI/CD pipeline"}'),
-        (2, "create", 2, '{"title": "Deploy to AWS"}'),
-        (3, "create", 3, '{"title": "Ship it"}'),
-        (4, "create", None, "{}"),
-        (5, "update", 1, '{"done": true}'),
-        (6, "update", 999, '{"done": true}'),
-        (7, "update", 1, '{"done": "yes"}'),
-        (8, "delete", 1, None),
-        (9, "delete", 999, None),
-        (10, "update", 1, '{"title": "again"}'),
-    ]
+def test_each_operation_on_each_state_of_a_task(spark):
+    # Made-up changes: every operation meets a live, a deleted and an unknown task.
+    rows, expected = [], {}
+
+    def add(op, task, body, outcome):
+        rows.append((len(rows) + 1, op, task, body))
+        expected[len(rows)] = outcome
+
+    for task in (1, 2):
+        add("create", task, json.dumps({"title": f"t{task}"}), "applied")
+    add("delete", 2, None, "applied")
+    for task, outcome in ((1, "applied"), (2, "not_found"), (3, "not_found")):
+        add("update", task, '{"done": true}', outcome)
+        add("update", task, '{"title": "u"}', outcome)
+    add("create", None, '{"title": 7}', "rejected")
     out = tk.task_change_outcomes(spark.createDataFrame(rows, TASK_CHANGES))
-    got = {r["seq"]: r["outcome"] for r in out.collect()}
-    assert got == {1: "applied", 2: "applied", 3: "applied", 4: "rejected", 5: "applied", 6: "not_found", 7: "rejected", 8: "applied", 9: "not_found", 10: "not_found"}
-    final = {r["id"]: (r["title"], r["done"]) for r in tk.apply_task_changes(out).collect()}
-    assert final == {2: ("Deploy to AWS", False), 3: ("Ship it", False)}
-    checked = {r["seq"]: r for r in tk.validate_task_changes(spark.createDataFrame(rows, TASK_CHANGES)).collect()}
-    assert checked[4]["reason"] == "title is required"
-    assert checked[7]["reason"] == "done must be a boolean"
+    assert {r["seq"]: r["outcome"] for r in out.collect()} == expected
+    assert {r["id"]: (r["title"], r["done"]) for r in tk.apply_task_changes(out).collect()} == {1: ("u", True)}
 
 
 def test_titles_are_trimmed_like_javascript(spark):

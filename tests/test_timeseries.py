@@ -311,3 +311,11 @@ def test_approx_latency_percentiles_meet_the_rank_bound(spark, medium):
             assert (v == value).any()
             assert (v < value).sum() <= m.ceil(q * n + 0.01 * n)
             assert (v <= value).sum() >= m.floor(q * n - 0.01 * n)
+
+
+def test_series_patterns_match_whole_values(spark):
+    from scorewatch.operators.timeseries import full_match
+
+    # Made-up labels; one ends in a line feed.
+    rows = spark.createDataFrame([("500",), ("500\n",), ("5000",)], "status string")
+    assert [r[0] for r in rows.where(full_match(rows["status"], "5..")).collect()] == ["500"]
