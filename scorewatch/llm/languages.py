@@ -46,7 +46,7 @@ class LanguageModel:
     def prepare(self) -> None:
         """Sorts the counts into arrays for scoring.  A sequence is one number, its last byte lowest; no byte is 0."""
         grams = np.array([int.from_bytes(g) for g in self.counts], np.uint64)
-        counts = np.array(list(self.counts.values()), np.int64).reshape(-1, len(self.languages))
+        counts = np.array(list(self.counts.values()), np.int64).reshape(len(self.counts), len(self.languages))
         order = np.argsort(grams)
         self.grams, self.seen = grams[order], counts[order]
         self.contexts, place = np.unique(self.grams >> np.uint64(8), return_inverse=True)
