@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.llm.tokens import Encoder, shared_tokenizer
+from scorewatch.llm.tokens import Encoder, encoder_for, shared_tokenizer
 
 #: Characters of a leaf, about.
 LEAF = 256
@@ -104,7 +104,7 @@ def count_edited(docs: DataFrame, find_edits: Callable[[str], Edits], tokenizer:
 
     @F.pandas_udf("n_tokens long, n_edits int, edited_tokens long, encoded_again long")
     def run(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(content.value)
+        encoder = encoder_for(content.value)
         for part in parts:
             texts = [t or "" for t in part]
             rows = []

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewatch.llm.tokens import Encoder, shared_tokenizer
+from scorewatch.llm.tokens import encoder_for, shared_tokenizer
 
 #: Bits of the longest code; 2^LONGEST must be at least the number of ids in use.
 LONGEST = 18
@@ -114,7 +114,7 @@ def _counts(docs: DataFrame, content, end_id: int) -> np.ndarray:
     """How often each id occurs in all documents, ends included; as many numbers as the vocabulary has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total, held, size = Encoder(content.value), np.zeros(end_id + 1, np.int64), [], 0
+        encoder, total, held, size = encoder_for(content.value), np.zeros(end_id + 1, np.int64), [], 0
 
         def add() -> None:
             nonlocal total, held, size
@@ -151,7 +151,7 @@ def write_ids(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | None
     spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, coder, shard = Encoder(content.value), Coder(lengths), TaskContext.get().partitionId()
+        encoder, coder, shard = encoder_for(content.value), Coder(lengths), TaskContext.get().partitionId()
         end, before, held, size = np.array([end_id], "<u4").tobytes(), 0, [], 0
 
         def block() -> pa.RecordBatch:

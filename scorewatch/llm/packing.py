@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorewatch.llm.tokens import Encoder, shared_tokenizer
+from scorewatch.llm.tokens import encoder_for, shared_tokenizer
 
 #: Pieces that are packed together; bounds a task's memory.
 POOL = 1500
@@ -145,7 +145,7 @@ def pack(docs: DataFrame, capacity: int = 2048, end_id: int = 1, tokenizer: str
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(content.value)
+        encoder = encoder_for(content.value)
         made = _Sequences(capacity, TaskContext.get().partitionId())
         for batch in batches:
             for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):

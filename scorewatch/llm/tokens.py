@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark import Broadcast
@@ -67,3 +68,9 @@ class Encoder:
         known = self.words
         for first, words in zip(firsts, split):
             yield first + b"".join([known[w] for w in words[1:]])
+
+
+@lru_cache(maxsize=1)
+def encoder_for(content: str) -> Encoder:
+    """The encoder that all tasks of a worker share, with the words it knows."""
+    return Encoder(content)
