@@ -9,7 +9,7 @@ from scorewatch.llm.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(id, component_id) for each id in `links` (a, b); the component is named by its smallest id.
+    """(id, component_id) for each id in `links`, two columns of ids; the component is named by its smallest id.
 
     Alternating stars: each id links its larger neighbours to the smallest one, then its smaller ones too, until
     every component is a star around its smallest id.  The number of rounds grows with the logarithm of the longest
@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     Links from an id to itself and links with a null are ignored; repeated links count once.
     """
     star = stored(
-        links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
+        links.toDF("a", "b").where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
         "links",
     )
     before = None

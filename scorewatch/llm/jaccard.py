@@ -187,7 +187,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rest = a.join(b, "key").where(enough & (F.col("id_a") < F.col("id_b")) & (F.col("component_id_a") != F.col("component_id_b")) & near_in_size)
     rest = stored(rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), "pairs")
     copies = full.join(first, ["mark", "n", "keys"]).where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    found = components(by_head.union(_linked(rest, sets, percent)).union(copies))
+    found = components(known.select("id", "component_id").union(_linked(rest, sets, percent)).union(copies))
     return rows.join(found, "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
