@@ -141,16 +141,16 @@ def fixed_model_probability() -> Column:
 
 
 def prediction_id(*cols: Column) -> Column:
-    """A UUID-shaped id derived from the request's fields, so a replay gives the same id."""
+    """A UUID-shaped id derived from what tells a request from all others, so a replay gives the same id."""
     h = F.md5(F.concat_ws("\u0001", *[c.cast("string") for c in cols]))
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12))
 
 
 def prediction_rows(scored: DataFrame, prob_col: str = "_p") -> DataFrame:
-    """Prediction-log rows for scored valid requests (ts is the receive time)."""
+    """Prediction-log rows for scored valid requests (ts is the receive time; `request_place` is unique per request)."""
     ts = F.col("received_at")
     return scored.select(
-        prediction_id(F.col("request_id"), F.unix_micros(ts), F.col("endpoint"), F.col("body")).alias("prediction_id"),
+        prediction_id(F.col("request_id"), F.col("request_place")).alias("prediction_id"),
         "request_id",
         ts.alias("ts"),
         (F.unix_seconds(ts) + F.lit(RETENTION_SECONDS)).alias("expires_at"),

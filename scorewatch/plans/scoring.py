@@ -58,8 +58,12 @@ def train_scoring_bundle(spark: SparkSession, root: str, path: str) -> str:
 
 
 def score_requests(requests: DataFrame, bundle: ModelBundle, weights: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
-    """(prediction rows, refused rows) for a batch or stream of raw requests."""
-    checked = sc.validate_requests(requests)
+    """(prediction rows, refused rows) for a batch or stream of raw requests read from files.
+
+    A request is told from its repeats by its place in the files, which a replay or another job finds again.
+    """
+    place = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index")
+    checked = sc.validate_requests(requests.withColumn("request_place", place))
     valid = keep_where(checked, F.col("valid")).withColumn("variant", sc.variant_of(F.col("request_id"), weights))
     scored = bundle.score(valid, "_p")
     refused = keep_where(checked, ~F.col("valid")).select("request_id", "received_at", "endpoint", "reason")

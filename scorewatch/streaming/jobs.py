@@ -74,7 +74,7 @@ def read_batch_partials(spark: SparkSession, folder: str) -> DataFrame:
 def stream_score(spark: SparkSession, root: str, out: str | None = None, bundle_path: str | None = None) -> DataFrame:
     """Score requests as they arrive and append predictions (by log_date) and refusals to exactly-once sinks.
 
-    Prediction ids derive from the request, so a replayed batch writes the
+    Prediction ids derive from the request's place in the files, so a replayed batch writes the
     same ids; the checkpoint makes the file sinks skip committed batches.
     """
     out = out or scratch_dir(spark, "stream-score")
@@ -112,63 +112,49 @@ def _window_id(ts_col: str = "ts"):
     return F.floor(F.unix_micros(ts_col) / F.lit(WINDOW_SECONDS * 1_000_000)).cast("long")
 
 
-def emit_drift_reports(
-    spark: SparkSession,
-    state: str,
-    baseline: DataFrame,
-    batch_id: int,
-    closed_before_us: int | None,
-    touched: set[int] | None = None,
-) -> None:
-    """Append reports for windows that closed (end <= `closed_before_us`, or all at end of input)
-    and were not reported yet, plus corrected reports for reported windows in `touched`.
-
-    Rows are stored partitioned by window id, so only the windows reported
-    here are read.  Each report row carries the batch that produced it; a
-    replayed batch is skipped, and readers take the newest report per window.
+def emit_drift_reports(spark: SparkSession, state: str, baseline: DataFrame, closed_before_us: int | None) -> None:
+    """Append a report for every closed window that holds rows of a newer batch than its last report, or has none.
+
+    Windows are closed when they end by `closed_before_us`; without it, all are.  Each report names the newest batch
+    whose rows it covers (-1 for an empty window), so a replayed batch adds nothing and rows that arrive after a restart
+    are reported.  Reports are written last: a stop before that repeats metric points and alerts, and loses none.
     """
     rows_path = os.path.join(state, "rows")
     reports_path = os.path.join(state, "reports")
     if not _exists(rows_path):
         return
-    if _exists(reports_path):
-        done = spark.read.parquet(reports_path)
-        if done.where(F.col("emitted_batch") == batch_id).limit(1).count() and closed_before_us is not None:
-            return
-        reported = {r[0] for r in done.select(_window_id("window_start")).distinct().collect()}
-    else:
-        reported = set()
     # Rows of a replayed attempt are copies with the same prediction ids, and
     # the dedup below collapses them, so every attempt can be read.
-    rows = spark.read.parquet(rows_path).drop("batch", "attempt")
-    bounds = rows.agg(F.min("window_id"), F.max("window_id")).first()
-    grid = set(range(bounds[0], bounds[1] + 1))
-    if closed_before_us is None:
-        closed = grid
-    else:
-        last_closed = closed_before_us // (WINDOW_SECONDS * 1_000_000) - 1
-        closed = {w for w in grid if w <= last_closed}
-    wanted = sorted((closed - reported) | ((touched or set()) & reported))
+    rows = spark.read.parquet(rows_path)
+    newest = {r[0]: r[1] for r in rows.where("window_id is not null").groupBy("window_id").agg(F.max("batch")).collect()}
+    if not newest:
+        return
+    covered = {}
+    if _exists(reports_path):
+        done = spark.read.parquet(reports_path).groupBy(_window_id("window_start")).agg(F.max("covered_batch"))
+        covered = {r[0]: r[1] for r in done.collect()}
+    last = max(newest)
+    if closed_before_us is not None:
+        last = min(last, closed_before_us // (WINDOW_SECONDS * 1_000_000) - 1)
+    wanted = [(w, newest.get(w, -1)) for w in range(min(newest), last + 1) if w not in covered or newest.get(w, -1) > covered[w]]
     if not wanted:
         return
-    selected = preds.unique_predictions(rows.where(F.col("window_id").isin(wanted)))
-    windowed = selected.withColumn("window_start", F.timestamp_seconds(F.col("window_id") * F.lit(WINDOW_SECONDS)))
-    reports = drift_jobs.window_reports(windowed, baseline, ["window_start"])
-    frame = spark.createDataFrame([(w,) for w in wanted], "window_id long").select(
-        F.timestamp_seconds(F.col("window_id") * F.lit(WINDOW_SECONDS)).alias("window_start")
-    )
-    new = drift_jobs.fill_empty_windows(frame, reports).withColumn("emitted_batch", F.lit(batch_id)).cache()
-    new.write.mode("append").parquet(reports_path)
+    selected = preds.unique_predictions(rows.drop("batch", "attempt").where(F.col("window_id").isin([w for w, _ in wanted])))
+    start = F.timestamp_seconds(F.col("window_id") * F.lit(WINDOW_SECONDS)).alias("window_start")
+    reports = drift_jobs.window_reports(selected.withColumn("window_start", start), baseline, ["window_start"])
+    frame = spark.createDataFrame(wanted, "window_id long, covered_batch long").select(start, "covered_batch")
+    new = drift_jobs.fill_empty_windows(frame.select("window_start"), reports).join(F.broadcast(frame), "window_start").cache()
     drift_jobs.drift_metric_points(new, "window_end").write.mode("append").parquet(os.path.join(state, "metric_points"))
     drift_jobs.alerts_from_reports(new).write.mode("append").parquet(os.path.join(state, "alerts"))
+    new.write.mode("append").parquet(reports_path)
     new.unpersist()
 
 
 def latest_reports(spark: SparkSession, state: str) -> DataFrame:
     """The newest report per window."""
     reports = spark.read.parquet(os.path.join(state, "reports"))
-    newest = reports.groupBy("window_start").agg(F.max("emitted_batch").alias("emitted_batch"))
-    return reports.join(newest, ["window_start", "emitted_batch"]).drop("emitted_batch").dropDuplicates(["window_start"])
+    newest = reports.groupBy("window_start").agg(F.max("covered_batch").alias("covered_batch"))
+    return reports.join(newest, ["window_start", "covered_batch"]).drop("covered_batch").dropDuplicates(["window_start"])
 
 
 def stream_drift(
@@ -190,11 +176,9 @@ def stream_drift(
     baseline = drift_jobs.saved_baseline(spark, root)
     cols = ["prediction_id", "ts", *DRIFT_FEATURES]
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
-    last_batch = {"id": -1}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*cols).dropDuplicates(["prediction_id"]).withColumn("window_id", _window_id()).cache()
-        touched = {r[0] for r in rows.select("window_id").distinct().collect()}
         # Rebalance by window so each window is written as a few files; adaptive
         # execution splits a window that holds a large share of the batch.
         rows.hint("rebalance", "window_id").write.partitionBy("window_id").parquet(
@@ -202,9 +186,8 @@ def stream_drift(
         )
         newest = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
         rows.unpersist()
-        last_batch["id"] = batch_id
         if newest is not None:
-            emit_drift_reports(spark, out, baseline, batch_id, newest - lateness_us, touched)
+            emit_drift_reports(spark, out, baseline, newest - lateness_us)
 
     query = (
         read_stream(spark, root, "prediction_log", max_files_per_trigger)
@@ -214,7 +197,7 @@ def stream_drift(
         .start()
     )
     query.awaitTermination()
-    emit_drift_reports(spark, out, baseline, last_batch["id"] + 1, None)
+    emit_drift_reports(spark, out, baseline, None)
     return latest_reports(spark, out)
 
 

@@ -54,3 +54,32 @@ def test_streams_with_late_rows_across_batches_equal_batch(spark, small, tmp_out
     metrics = jobs.stream_service_metrics(spark, root, tmp_out + "/s", max_files_per_trigger=1)
     twin = jobs.merge_window_counts(jobs.service_window_counts(tables.read_table(spark, root, "http_requests")))
     assert _rows(metrics, ["job", "window_start", "requests", "errors"]) == _rows(twin, ["job", "window_start", "requests", "errors"])
+
+
+def test_stream_drift_reports_rows_that_arrive_after_a_restart(spark, small, tmp_out):
+    from scorewatch.plans import drift
+
+    root = tmp_out + "/tables"
+    tables.read_table(spark, small, "card_txns").write.parquet(root + "/card_txns")
+    log = tables.read_table(spark, small, "prediction_log")
+    first = F.pmod(F.xxhash64("prediction_id"), F.lit(2)) == 0
+    log.where(first).write.parquet(root + "/prediction_log")
+    jobs.stream_drift(spark, root, tmp_out + "/d")
+    log.where(~first).write.mode("append").parquet(root + "/prediction_log")
+    streamed = jobs.stream_drift(spark, root, tmp_out + "/d")
+    cols = ["window_start", "status", "reason", "sample_size", "max_drift_feature"]
+    assert _rows(streamed, cols) == _rows(drift.drift_backfill(spark, root), cols)
+
+
+def test_repeated_requests_get_their_own_prediction_ids_in_batch_and_stream(spark, small, tmp_out):
+    from scorewatch.plans import scoring
+
+    root = tmp_out + "/tables"
+    requests = tables.read_table(spark, small, "score_requests")
+    requests.union(requests.limit(20)).coalesce(1).write.parquet(root + "/score_requests")
+    bundle = scoring.train_scoring_bundle(spark, small, tmp_out + "/bundle")
+    batch = scoring.batch_score_job(spark, root, tmp_out + "/b", bundle)
+    streamed = jobs.stream_score(spark, root, tmp_out + "/s", bundle)
+    assert batch.select("prediction_id").distinct().count() == batch.count() > 0
+    cols = ["prediction_id", "request_id", "fraud_probability", "variant"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
