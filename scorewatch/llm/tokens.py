@@ -61,7 +61,7 @@ class Encoder:
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [[] if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
         if len(self.words) > KEPT_WORDS:
-            self.words.clear()
+            self.words = {}  # texts still being read keep the old words
         new = list(set().union(*(words[1:] for words in split)) - self.words.keys())
         self.words.update(zip(new, self.ids([" " + w for w in new])))
         firsts = self.ids([words[0] if words else text for words, text in zip(split, texts)])

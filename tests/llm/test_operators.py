@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scorewatch.llm import chat, counts, fingerprints, idfiles, jaccard, languages, mixing, packing, urls, vectors
+from scorewatch.llm import chat, counts, fingerprints, idfiles, jaccard, languages, mixing, packing, tokens, urls, vectors
 from scorewatch.llm.components import components
 from scorewatch.llm.tokens import Encoder, tokenizer_file
 
@@ -219,3 +219,15 @@ def test_empty_tables(docs, spark, tmp_path):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.conversation_digests(chat.format_conversations(turns)).count() == 0
+
+
+def test_encoder_may_be_used_while_its_texts_are_read(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 0)
+    with open(tokens.tokenizer_file(), encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read())
+    texts = ["one two three", "four five six"]
+    found = []
+    for ids in encoder.encode(texts):
+        found.append(ids)
+        list(encoder.encode(["seven eight"]))
+    assert found == encoder.ids(texts)
