@@ -1,7 +1,8 @@
-"""Token ids of whole texts, encoding each distinct word once per batch.
+"""Token ids of whole texts, encoding each distinct word once for as long as it is kept.
 
 A byte-level tokenizer never joins a word with the space-separated word after it, so the ids of a text are those of its
-words, each with the space before it.  Texts with white space on both sides of a space are encoded in one piece.
+words, each with the space before it.  A new word is made of the pieces into which byte-level tokenizers split texts, and
+many pieces are known from other words.  Texts with white space on both sides of a space are encoded in one piece.
 """
 
 from __future__ import annotations
@@ -12,14 +13,20 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Words kept between batches, and characters encoded at once; both bound a worker's memory.
-KEPT_WORDS = 250_000
+#: Words and pieces kept between batches, and characters encoded at once; all bound a worker's memory.
+KEPT_WORDS, KEPT_PIECES = 500_000, 500_000
 PIECE = 1 << 20
 
+#: How byte-level tokenizers split a text, and the characters by which they write bytes: printable ones stand for themselves.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_WRITTEN = dict(zip(sorted(set(range(256)) - _PRINTED), range(0x100, 0x200)))
+
 _WIDE_SPACE = re.compile(r"\s \s")
 
 
@@ -42,6 +49,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.tokens = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
 
     def ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -62,13 +71,32 @@ class Encoder:
         split = [[] if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words = {}  # texts still being read keep the old words
-        new = list(set().union(*(words[1:] for words in split)) - self.words.keys())
-        self.words.update(zip(new, self.ids([" " + w for w in new])))
+        self._learn({w for words in split for w in words[1:] if w not in self.words})
         firsts = self.ids([words[0] if words else text for words, text in zip(split, texts)])
         known = self.words
         for first, words in zip(firsts, split):
             yield first + b"".join([known[w] for w in words[1:]])
 
+    def _learn(self, new: set[str]) -> None:
+        """Adds the ids of `new` words, each with a space before it."""
+        # Next to each other, words that start with white space would be split in another way.
+        odd = [w for w in new if not w or w[0].isspace()]
+        self.words.update(zip(odd, self.ids([" " + w for w in odd])))
+        plain = list(new.difference(odd))
+        if not plain:
+            return
+        if len(self.pieces) > KEPT_PIECES:
+            self.pieces = {}
+        pieces = _PIECES.findall(" " + " ".join(plain))
+        known = self.pieces
+        for piece in set(pieces).difference(known):
+            written = piece.encode().decode("latin-1").translate(_WRITTEN)
+            known[piece] = b"".join([self.tokens[t.id] for t in self.tokenizer.model.tokenize(written)])
+        starts = [i for i, piece in enumerate(pieces) if piece[0] == " "]
+        ids = [known[piece] for piece in pieces]
+        ends = [*starts[1:], len(ids)]
+        self.words.update(zip(plain, [ids[i] if j == i + 1 else b"".join(ids[i:j]) for i, j in zip(starts, ends)], strict=True))
+
 
 @lru_cache(maxsize=1)
 def encoder_for(content: str) -> Encoder:
