@@ -25,7 +25,7 @@ PIECE = 1 << 20
 #: How byte-level tokenizers split a text, and the characters by which they write bytes: printable ones stand for themselves.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_WRITTEN = dict(zip(sorted(set(range(256)) - _PRINTED), range(0x100, 0x200)))
+_WRITTEN = {i: i for i in _PRINTED} | dict(zip(sorted(set(range(256)) - _PRINTED), range(0x100, 0x200)))
 
 _WIDE_SPACE = re.compile(r"\s \s")
 
@@ -71,11 +71,11 @@ class Encoder:
         split = [[] if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
         if len(self.words) > KEPT_WORDS:
             self.words = {}  # texts still being read keep the old words
-        self._learn({w for words in split for w in words[1:] if w not in self.words})
+        self._learn(set().union(*(words[1:] for words in split)).difference(self.words))
         firsts = self.ids([words[0] if words else text for words, text in zip(split, texts)])
         known = self.words
         for first, words in zip(firsts, split):
-            yield first + b"".join([known[w] for w in words[1:]])
+            yield first + b"".join(map(known.__getitem__, words[1:]))
 
     def _learn(self, new: set[str]) -> None:
         """Adds the ids of `new` words, each with a space before it."""
