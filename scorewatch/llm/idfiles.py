@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewatch.llm.tokens import encoder_for, shared_tokenizer
+from scorewatch.session import scratch_dir
 
 #: Bits of the longest code; 2^LONGEST must be at least the number of ids in use.
 LONGEST = 18
@@ -110,30 +111,20 @@ class Coder:
         return out.T.reshape(-1)[:n]
 
 
-def _counts(docs: DataFrame, content, end_id: int) -> np.ndarray:
-    """How often each id occurs in all documents, ends included; as many numbers as the vocabulary has."""
+def _counts(blocks: DataFrame) -> np.ndarray:
+    """How often each id occurs in the uncoded blocks, up to the largest one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total, held, size = encoder_for(content.value), np.zeros(end_id + 1, np.int64), [], 0
-
-        def add() -> None:
-            nonlocal total, held, size
-            seen = np.bincount(np.frombuffer(b"".join(held), "<u4"), minlength=len(total))
-            seen[: len(total)] += total
-            seen[end_id] += len(held)
-            total, held, size = seen, [], 0
-
+        total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in encoder.encode(batch.column(0).to_pylist()):
-                held.append(ids)
-                size += len(ids)
-                if size >= 4 * BLOCK:
-                    add()
-        add()
+            for payload in batch.column(0):
+                seen = np.bincount(np.frombuffer(payload.as_buffer(), "<u4"), minlength=len(total))
+                seen[: len(total)] += total
+                total = seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    rows = docs.select("text").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = blocks.select("payload").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"].to_numpy(np.int64)] = rows["n"]
     return counts
@@ -147,18 +138,14 @@ def write_ids(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | None
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     content = shared_tokenizer(spark, tokenizer)
-    lengths = code_lengths(_counts(docs, content, end_id))
-    spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, coder, shard = encoder_for(content.value), Coder(lengths), TaskContext.get().partitionId()
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, shard = encoder_for(content.value), TaskContext.get().partitionId()
         end, before, held, size = np.array([end_id], "<u4").tobytes(), 0, [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(x for _, x in held), "<u4")
-            payload, strides = coder.encode(ids)
-            row = {"shard": shard, "before": before, "total": len(ids), "doc_ids": [i for i, _ in held],
-                   "doc_tokens": [len(x) // 4 for _, x in held], "strides": strides.tolist(), "payload": payload}
+            row = {"shard": shard, "before": before, "total": size, "doc_ids": [i for i, _ in held],
+                   "doc_tokens": [len(x) // 4 for _, x in held], "strides": [], "payload": b"".join(x for _, x in held)}
             return pa.RecordBatch.from_pylist([row], schema=_BLOCKS)
 
         for batch in batches:
@@ -171,8 +158,24 @@ def write_ids(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | None
         if held:
             yield block()
 
+    # Texts are encoded once; the codes depend on the counts of all ids, so the blocks wait uncoded for them.
     schema = "shard int, before long, total long, doc_ids array<long>, doc_tokens array<long>, strides array<long>, payload binary"
-    docs.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(run, schema).write.parquet(f"{path}/blocks")
+    uncoded = scratch_dir(spark, "uncoded-ids")
+    blocks = docs.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(gather, schema)
+    blocks.write.option("compression", "zstd").parquet(uncoded)
+    blocks = spark.read.schema(schema).parquet(uncoded)
+    lengths = code_lengths(_counts(blocks))
+    spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = Coder(lengths)
+        for batch in batches:
+            for i in range(len(batch)):
+                payload, strides = coder.encode(np.frombuffer(batch["payload"][i].as_buffer(), "<u4"))
+                columns = [c.slice(i, 1) for c in batch.columns[:5]]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([strides], pa.list_(pa.int64())), pa.array([payload], pa.binary())], batch.schema.names)
+
+    blocks.mapInArrow(code, schema).write.parquet(f"{path}/blocks")
 
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
