@@ -189,7 +189,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(f"{path}/blocks")
     shards = blocks.groupBy("shard").agg(F.sum("total").alias("n"))
     first = F.sum("n").over(Window.partitionBy(F.lit(0)).orderBy("shard")) - F.col("n")
-    blocks = blocks.join(shards.select("shard", first.alias("first")), "shard")
+    blocks = blocks.join(F.broadcast(shards.select("shard", first.alias("first"))), "shard")  # one row per writing task
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(lengths)
