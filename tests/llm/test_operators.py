@@ -231,3 +231,13 @@ def test_encoder_may_be_used_while_its_texts_are_read(monkeypatch):
         found.append(ids)
         list(encoder.encode(["seven eight"]))
     assert found == encoder.ids(texts)
+
+
+def test_known_words_give_the_ids_of_whole_texts():
+    with open(tokens.tokenizer_file(), encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read())
+    pick = random.Random(5)
+    # Made-up texts of characters that tokenizers treat in different ways.
+    texts = ["", " ", "it's  so\n\nodd \n x", "<|endoftext|> is text"]
+    texts += ["".join(pick.choices(" \n\t aé'sd1.  \x1c\x85 　Ġ中½_", k=pick.randint(1, 40))) for _ in range(5000)]
+    assert list(encoder.encode(texts)) == encoder.ids(texts)
