@@ -118,13 +118,18 @@ def _prepared(model: LanguageModel) -> LanguageModel:
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", texts_per_language: int = 200, longest: int = 20_000) -> LanguageModel:
-    """Counts from at most `texts_per_language` texts of up to `longest` characters for each language, chosen by a hash.
+    """Counts from at most `texts_per_language` distinct texts for each language, chosen by a hash.
 
-    Rows without a language or text are ignored.  Without any row every text is of unknown language.
+    Each gives up to `longest` characters from its first letter on, so every language that has a text with letters is
+    learned.  Rows without a language or letters are ignored.  Without any row every text is of unknown language.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull() & (F.length("text") <= longest))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
-    chosen = rows.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    part = F.substring(F.regexp_replace(text_col, r"^\P{L}+", ""), 1, longest)
+    rows = labelled.select(F.col(lang_col).alias("lang"), part.alias("text")).where("lang is not null and text != ''")
+    rows = rows.withColumn("mark", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("mark"))
+    marks = rows.select("lang", "mark").distinct().withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
+    # Only the marks of all texts are shuffled; copies of a chosen text count once.
+    chosen = rows.join(F.broadcast(marks), ["lang", "mark"], "left_semi").select("lang", "text").distinct()
     words = chosen.select("lang", F.explode(F.split("text", r"[\s\p{Punct}0-9]+")).alias("word")).where("word != ''")
     return LanguageModel([tuple(r) for r in words.groupBy("lang", "word").count().collect()])
 

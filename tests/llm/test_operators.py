@@ -180,6 +180,20 @@ def test_languages_on_held_out_documents(spark, medium):
     assert {r[0] for r in odd.select(languages.identify(model, F.col("text"))["lang_pred"]).collect()} == {"und"}
 
 
+def test_each_labelled_language_is_learned(spark):
+    # Made-up texts: Greek only in long ones, Russian only after many digits, and Italian mostly as copies of one text.
+    greek, russian = "η γλώσσα των ανθρώπων είναι παλιά ", "язык людей очень старый "
+    italian = [f"{word} della nostra lingua antica" for word in ("parole", "storia", "origine", "bellezza")]
+    rows = [("el", greek * 1000), ("ru", "0 " * 15_000 + russian), ("en", "the language of people is old"), ("xx", "12 34")]
+    rows += [("it", text) for text in italian] + [("it", "ciao")] * 300
+    model = languages.train(spark.createDataFrame(rows, "lang string, text string"), texts_per_language=5)
+    assert model.languages == ["el", "en", "it", "ru"]
+    assert all(model.counts[f" {text[:3]}".encode()][2] for text in italian)
+    model.prepare()
+    found = model.identify([greek, russian, *italian])
+    assert [x[0] for x in found] == ["el", "ru", "it", "it", "it", "it"] and all(x[2] < 8 for x in found)
+
+
 def test_mixture_gives_shortages_to_siblings_first(spark):
     # Made-up sources: a's second language is short, so a's first one gets its share; b keeps its own.
     sizes = {("a", "x"): 4000, ("a", "y"): 100, ("b", "x"): 4000, ("b", None): 4000}
