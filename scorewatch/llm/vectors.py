@@ -2,10 +2,12 @@
 
 Coarse centroids cut the space into lists.  A vector stands in the list of its nearest centroid and visits the lists whose
 border is near: of two vectors at the threshold, one is so near the border between their lists that it visits the other's,
-unless their difference points across it by more than `SIGMAS` standard deviations.  In a list, each vector is a centroid
-plus a residual, and the residual is a short code, one byte for each of a few dimensions.  A visitor builds a table of its
-products with all code words and adds up table entries to estimate its cosine with each member; those near the threshold
-are then checked by their exact cosine in double precision.
+unless their difference points across it by more than `SIGMAS` standard deviations.  Differences are taken to spread over
+the directions as the sample spreads around its centroids, or evenly where that is more.  In a list, each vector is a
+centroid plus a residual, and the residual is a short code, one byte for each of a few dimensions.  A visitor builds a table
+of its products with all code words and adds up table entries to estimate its product with each member's code.  Those that
+the angle between member and code leaves in reach of the threshold, which no linked pair fails, are then checked by their
+exact cosine in double precision.
 
 Centroids and code words are fitted on a sample of at most `SAMPLE` distinct vectors; all vectors are indexed.
 """
@@ -24,7 +26,7 @@ from scorewatch.llm.components import components
 from scorewatch.llm.tables import stored
 
 SAMPLE = 32_768
-SIGMAS = 4.0
+SIGMAS, LEAST = 4.0, 32
 #: Dimensions of a code word, members of a list that are searched at once, and visitors that are compared with them at once.
 DIMENSIONS, MEMBERS, VISITORS = 4, 2048, 512
 
@@ -46,41 +48,59 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([(half - points[i : i + 4096] @ centroids.T).argmin(1) for i in range(0, len(points), 4096)] or [np.zeros(0, int)])
 
 
+def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """(a[i] - a[j]) @ M @ (a[i] - a[j]) for all i and j, where b = a @ M and M is symmetric."""
+    products = b @ a.T
+    own = products.diagonal()
+    return np.maximum(own[:, None] + own - products - products.T, 0)
+
+
 class Index:
     """Coarse centroids and code words, fitted on unit vectors."""
 
     def __init__(self, sample: np.ndarray, lists: int, cosine: float):
         self.cosine = cosine
         self.centroids = _clusters(sample, lists)
-        rest = sample - self.centroids[_nearest(sample, self.centroids)]
+        home = _nearest(sample, self.centroids)
+        rest = sample - self.centroids[home]
         self.parts = [slice(i, i + DIMENSIONS) for i in range(0, sample.shape[1], DIMENSIONS)]
         self.words = [_clusters(rest[:, p], 256, 4) for p in self.parts]
-        # Half the spread, in any one direction, of the difference between two vectors at the threshold.
-        self.reach = SIGMAS * np.sqrt(2 - 2 * cosine) / np.sqrt(sample.shape[1]) / 2
-        gaps = self.centroids[:, None, :] if len(self.centroids) <= 256 else None
-        self.apart = np.sqrt(np.maximum(((gaps - self.centroids) ** 2).sum(2), 1e-12)) if gaps is not None else None
+        # How far from a border, times the distance of its centroids, two vectors at the threshold can both be.
+        rest /= np.maximum(np.linalg.norm(rest, axis=1, keepdims=True), 1e-12)
+        apart = _gaps(self.centroids, self.centroids)
+        spread = np.maximum(_gaps(self.centroids, self.centroids @ (rest.T @ rest / len(rest))), apart / sample.shape[1])
+        # Few members tell little about their list's own directions, so the whole sample's spread counts as LEAST more.
+        sizes = np.bincount(home, minlength=len(self.centroids))
+        along = np.stack([((rest[home == i] @ (self.centroids - c).T) ** 2).sum(0) for i, c in enumerate(self.centroids)])
+        along = (along + LEAST * spread) / (sizes + LEAST)[:, None]
+        spread = np.maximum(spread, np.maximum(along, along.T))
+        # A centroid is drawn to its own members, which parts a pair by so much more.
+        drawn = (1 - cosine) / 2 / np.maximum(sizes, 1)
+        half = np.sqrt(2 - 2 * cosine) / 2
+        self.reach = np.minimum(SIGMAS * half * np.sqrt(spread) + drawn[:, None] + drawn, half * np.sqrt(apart)) + 1e-9
 
     def visits(self, x: np.ndarray, home: np.ndarray) -> np.ndarray:
         """Whether each vector visits each list; its own is not visited."""
         near = x @ self.centroids.T - (self.centroids**2).sum(1) / 2
-        apart = self.apart[home] if self.apart is not None else np.stack([np.linalg.norm(self.centroids - self.centroids[h], axis=1) for h in home])
-        found = near[np.arange(len(x)), home][:, None] - near <= self.reach * apart
+        found = near[np.arange(len(x)), home][:, None] - near <= self.reach[home]
         found[np.arange(len(x)), home] = False
         return found
 
     def encode(self, x: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of the members of a list, and how far each vector is from its code."""
+        """Codes of the members of a list, and the least product of each one's code with a vector at the threshold or above."""
         rest = x - self.centroids[home]
         codes = np.stack([_nearest(rest[:, p], w) for p, w in zip(self.parts, self.words)])
-        coded = np.concatenate([w[c] for w, c in zip(self.words, codes)], axis=1)
-        return codes, np.linalg.norm(rest - coded, axis=1)
+        coded = self.centroids[home] + np.concatenate([w[c] for w, c in zip(self.words, codes)], axis=1)
+        length = np.linalg.norm(coded, axis=1)
+        angle = np.arccos(np.clip((x * coded).sum(1) / np.maximum(length, 1e-12), -1, 1))
+        return codes, length * np.cos(np.minimum(np.arccos(self.cosine) + angle, np.pi)) - 1e-7
 
-    def linked(self, x: np.ndarray, members: np.ndarray, codes: np.ndarray, error: np.ndarray, home: int) -> np.ndarray:
+    def linked(self, x: np.ndarray, members: np.ndarray, codes: np.ndarray, least: np.ndarray, home: int) -> np.ndarray:
         """Whether each visitor reaches the threshold with each member."""
         about = np.repeat((x @ self.centroids[home])[:, None], len(members), axis=1)
         for p, words, code in zip(self.parts, self.words, codes):
             about += (x[:, p] @ words.T)[:, code]
-        near = about >= self.cosine - SIGMAS * error / np.sqrt(x.shape[1]) - 1e-9
+        near = about >= least
         rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
         found = np.zeros_like(near)
         if len(rows):
@@ -117,14 +137,14 @@ class _Members:
     def __init__(self, index: Index, home: int, frame: pd.DataFrame, width: int):
         self.index, self.home, self.ids = index, home, frame["id"].to_numpy()
         self.copies, self.x = frame["copies"].to_numpy(), _stacked(frame, width)
-        self.codes, self.error = index.encode(self.x, home)
+        self.codes, self.least = index.encode(self.x, home)
         self.theirs = index.visits(self.x, np.full(len(self.x), home))
         self.links, self.group = np.zeros(len(self.x), np.int64), self.ids.copy()
 
     def visit(self, frame: pd.DataFrame, width: int) -> Iterator[tuple[int, int, int]]:
         """(id, links, linked id) of the visitors; links of members and their groups are kept for the end."""
         x, homes = _stacked(frame, width), frame["home"].to_numpy()
-        found = self.index.linked(x, self.x, self.codes, self.error, self.home)
+        found = self.index.linked(x, self.x, self.codes, self.least, self.home)
         found &= frame["id"].to_numpy()[:, None] != self.ids
         # A pair whose vectors visit each other's lists is counted in the smaller one.
         outside = homes != self.home

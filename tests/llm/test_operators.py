@@ -221,6 +221,20 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(rows[i]["n_links"] == 0 and rows[i]["kept"] for i in range(1000, 1006)) and not rows[None]["kept"]
 
 
+@pytest.mark.parametrize("width, directions", [(768, 768), (64, 5)])
+def test_near_vectors_of_other_widths_and_in_few_directions(spark, width, directions):
+    r = np.random.default_rng(4)
+    base = r.normal(size=(700, directions))
+    x = np.concatenate([base, base + r.normal(size=base.shape) * 0.43])
+    if directions < width:
+        x = x @ r.normal(size=(directions, width))
+    frame = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    rows = {v["vec_id"]: v["n_links"] for v in vectors.near_vectors(frame).collect()}
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true, found = (units @ units.T >= 0.9).sum(1) - 1, np.array([rows[i] for i in range(len(x))])
+    assert true.sum() > 1000 and (found <= true).all() and found.sum() >= 0.99 * true.sum()
+
+
 def test_empty_tables(docs, spark, tmp_path):
     none = docs.where("false")
     assert jaccard.near_copies(none).count() == packing.pack(none).count() == counts.count_edited(none, lambda text: []).count() == 0
