@@ -59,3 +59,9 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6)
     a, b = entries.withColumnRenamed("fingerprint", "a"), entries.withColumnRenamed("fingerprint", "b")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius
     return a.join(b, ["table", "part"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+
+
+def near_counts(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
+    """(fingerprint, n_near): how many other distinct fingerprints are within the radius, for those that have any."""
+    pairs = near_fingerprints(fingerprints, radius)
+    return pairs.select(F.explode(F.array("a", "b")).alias("fingerprint")).groupBy("fingerprint").agg(F.count("*").alias("n_near"))
