@@ -22,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
     )
     before = None
     while True:
-        now = star.agg(F.count("*"), F.sum(F.hash("u", "v").cast("decimal(38,0)"))).first()
+        now = star.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             return star.select(F.col("u").alias("id"), F.col("v").alias("component_id")).union(star.select("v", "v").distinct())
         before = now

@@ -8,7 +8,8 @@ common shingles, as many as it is sure to share besides one more, which skips th
 For sets that the positions cover no linked pair is missed; for larger ones the chance is below 1e-9 for a pair at the
 threshold (`spare`), and less above it.  Candidates are then checked on the whole sets, so no link is wrong.
 
-Answers are shared between similar sets.  First each set is compared only with the smallest set of each of its lists.
+Answers are shared between similar sets.  First each set is compared only with the most typical set of each of its lists,
+the one that shares the largest part of its shingles with others: among variants of one text, the text itself.
 Sets that this links have one answer, their component; only pairs from different components are compared afterwards.
 A large group of near copies therefore costs about one comparison per copy, not one per pair.
 """
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 
 from scorewatch.llm.components import components
 from scorewatch.llm.tables import narrow_side, stored
+from scorewatch.llm.workers import release
 
-FIRST, SECOND = 64, 256
+FIRST, SECOND = 64, 1024
 #: Bytes of text that a task hashes at once.
-PIECE = 1 << 21
+PIECE = 1 << 20
 
 _WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -105,6 +107,7 @@ def spare(percent: int, positions: int, risk: float = 1e-9) -> int:
 
 def _sketches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             sizes, marks, keys = [], [], []
             for s in shingle_sets(batch.column(1), width):
@@ -119,6 +122,7 @@ def _sketches(width: int):
 
 def _whole_sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)
@@ -170,10 +174,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sets = stored(sets.distinct(), "sets")
 
     common = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("members"), "key"))
+    typical = F.count("*").over(Window.partitionBy("id")) / F.least("n", F.lit(SECOND))
     lists = _lists(sets.select("id", F.size("shingles").alias("n"), F.slice("shingles", 1, SECOND).alias("keys")))
-    lists = lists.withColumn("common", common).where(F.col("common") > _sure(percent, SECOND)).select("id", "n", "key", "common")
-    heads = lists.groupBy("key").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1").drop("members")
-    entries = stored(lists.join(heads, "key"), "lists")
+    lists = lists.withColumns({"common": common, "typical": typical}).where(F.col("common") > _sure(percent, SECOND))
+    head = F.max(F.struct("typical", (-F.col("id")).alias("id")))
+    heads = lists.groupBy("key").agg((-head["id"]).alias("head"), F.count("*").alias("members")).where("members > 1").drop("members")
+    entries = stored(lists.select("id", "n", "key", "common").join(heads, "key"), "lists")
     by_head = entries.where("id != head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
     by_head = stored(_linked(by_head, sets, percent), "head-links")
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.llm import counts, idfiles, jaccard, languages, mixing, packing, urls, vectors
+from scorewatch.llm import alignment, counts, exact, idfiles, jaccard, languages, mixing, packing, urls, vectors, whitening
 from scorewatch.llm.tables import read
 from scorewatch.session import scratch_dir
 
@@ -84,3 +84,22 @@ def redacted_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return vectors.near_vectors(read(spark, root, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of each embedding."""
+    return whitening.whitened(read(spark, root, "embeddings"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of each document, and the one that stays: the newest, with the largest doc_id."""
+    rows = exact.digests(read(spark, root, "documents"))
+    index = exact.DigestIndex(spark, scratch_dir(spark, "digest-index"))
+    for delivery in exact.newest_first(rows):
+        index.add(delivery)
+    return index.groups(rows).select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how usual its links are in the whole corpus."""
+    return alignment.align(read(spark, root, "documents"))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewatch.llm.workers import held
+
 ORDER = 4
 UNKNOWN = "und"
 #: Words whose costs a worker keeps.
@@ -105,16 +107,14 @@ class LanguageModel:
         return found
 
 
-#: The model that this process prepared last; its tasks share it and the words it knows.
-_PREPARED: dict[str, LanguageModel] = {}
-
-
 def _prepared(model: LanguageModel) -> LanguageModel:
-    if model.name not in _PREPARED:
+    """`model` ready for scoring; a worker's tasks share it and the words it knows."""
+
+    def ready() -> LanguageModel:
         model.prepare()
-        _PREPARED.clear()
-        _PREPARED[model.name] = model
-    return _PREPARED[model.name]
+        return model
+
+    return held(("language", model.name), ready)
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", texts_per_language: int = 200, longest: int = 20_000) -> LanguageModel:

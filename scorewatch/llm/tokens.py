@@ -1,16 +1,15 @@
 """Token ids of whole texts, encoding each distinct word once for as long as it is kept.
 
-A byte-level tokenizer never joins a word with the space-separated word after it, so the ids of a text are those of its
-words, each with the space before it.  A new word is made of the pieces into which byte-level tokenizers split texts, and
-many pieces are known from other words.  Texts with white space on both sides of a space are encoded in one piece.
+A byte-level tokenizer never joins a word with the white space after it, so the ids of a text are those of its words,
+each with the white space before it.  A new word is made of the pieces into which byte-level tokenizers split texts, and
+many pieces are known from other words.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import regex
@@ -18,16 +17,60 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from scorewatch.llm.workers import held
+
 #: Words and pieces kept between batches, and characters encoded at once; all bound a worker's memory.
-KEPT_WORDS, KEPT_PIECES = 500_000, 500_000
+KEPT_WORDS, KEPT_PIECES = 400_000, 300_000
 PIECE = 1 << 20
 
 #: How byte-level tokenizers split a text, and the characters by which they write bytes: printable ones stand for themselves.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_WRITTEN = {i: i for i in _PRINTED} | dict(zip(sorted(set(range(256)) - _PRINTED), range(0x100, 0x200)))
+WRITTEN = {i: i for i in _PRINTED} | dict(zip(sorted(set(range(256)) - _PRINTED), range(0x100, 0x200)))
+
+#: White space as tokenizers see it, and a word with what is before it.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WIDE_SPACE = re.compile(r"\s\s")
+
+
+def split_words(text: str) -> list[str]:
+    """Keys of the words of `text`, each with the white space before it; no tokenizer joins two of them.
+
+    Most words follow a single space or line break.  Their keys leave out the space, or begin with the line break.  The
+    first word, and all words of texts with other white space, have \\0 and then the word as it is.
+    """
+    if "\0" in text or _WIDE_SPACE.search(text):
+        return ["\0" + word for word in _WORD.findall(text)]
+    words = text.replace("\n", " \n").split(" ")
+    words[0] = "\0" + words[0]
+    return words
+
+
+def spelled(key: str) -> str:
+    """The part of a text that a key stands for."""
+    return key[1:] if key[:1] == "\0" else key if key[:1] == "\n" else " " + key
+
+
+class Recent(dict):
+    """Values of keys, computed by `learn` when they are first needed.
 
-_WIDE_SPACE = re.compile(r"\s \s")
+    `renew` forgets the keys that weren't needed since the last renewal, once there are over `size` others.
+    """
+
+    def __init__(self, size: int, learn: Callable[[str], object]):
+        super().__init__()
+        self.size, self.learn, self.older = size, learn, {}
+
+    def __missing__(self, key: str):
+        value = self.older.get(key)
+        self[key] = value = self.learn(key) if value is None else value
+        return value
+
+    def renew(self) -> None:
+        if len(self) > self.size:
+            self.older = dict(self)
+            self.clear()
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -48,8 +91,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.words = Recent(KEPT_WORDS, self._word)
+        self.pieces = Recent(KEPT_PIECES, self._piece)
         self.tokens = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
 
     def ids(self, texts: list[str]) -> list[bytes]:
@@ -68,37 +111,18 @@ class Encoder:
         yield from self._encode(part)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [[] if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.words = {}  # texts still being read keep the old words
-        self._learn(set().union(*(words[1:] for words in split)).difference(self.words))
-        firsts = self.ids([words[0] if words else text for words, text in zip(split, texts)])
-        known = self.words
-        for first, words in zip(firsts, split):
-            yield first + b"".join(map(known.__getitem__, words[1:]))
-
-    def _learn(self, new: set[str]) -> None:
-        """Adds the ids of `new` words, each with a space before it."""
-        # Next to each other, words that start with white space would be split in another way.
-        odd = [w for w in new if not w or w[0].isspace()]
-        self.words.update(zip(odd, self.ids([" " + w for w in odd])))
-        plain = list(new.difference(odd))
-        if not plain:
-            return
-        if len(self.pieces) > KEPT_PIECES:
-            self.pieces = {}
-        pieces = _PIECES.findall(" " + " ".join(plain))
-        known = self.pieces
-        for piece in set(pieces).difference(known):
-            written = piece.encode().decode("latin-1").translate(_WRITTEN)
-            known[piece] = b"".join([self.tokens[t.id] for t in self.tokenizer.model.tokenize(written)])
-        starts = [i for i, piece in enumerate(pieces) if piece[0] == " "]
-        ids = [known[piece] for piece in pieces]
-        ends = [*starts[1:], len(ids)]
-        self.words.update(zip(plain, [ids[i] if j == i + 1 else b"".join(ids[i:j]) for i, j in zip(starts, ends)], strict=True))
-
-
-@lru_cache(maxsize=1)
+        for text in texts:
+            yield b"".join(map(self.words.__getitem__, split_words(text)))
+        self.words.renew()
+        self.pieces.renew()
+
+    def _word(self, key: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(spelled(key))))
+
+    def _piece(self, piece: str) -> bytes:
+        return b"".join([self.tokens[t.id] for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(WRITTEN))])
+
+
 def encoder_for(content: str) -> Encoder:
     """The encoder that all tasks of a worker share, with the words it knows."""
-    return Encoder(content)
+    return held(("encoder", content), lambda: Encoder(content))
