@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.operators import drift
+from scorewatch.operators import drift, incidents
 from scorewatch.operators import timeseries as ts
 from scorewatch.session import scratch_dir, use_utc
 from scorewatch.sources import tables
@@ -113,6 +113,18 @@ def cpu_alarms(spark: SparkSession, root: str) -> DataFrame:
     return ts.cpu_alarms(cpu)
 
 
+def incident_report(spark: SparkSession, root: str) -> DataFrame:
+    """One line per error-rate incident: when it began and ended, how many requests failed, and where."""
+    return incidents.incident_report(_requests(spark, root))
+
+
+def latency_slo_burn(spark: SparkSession, root: str, notifications: str | None = None) -> DataFrame:
+    """Slow requests per job and hour, with burn-rate alarms; each start and end of an alarm is written as a notification."""
+    periods = incidents.latency_burn_periods(_requests(spark, root)).persist()
+    notify(ts.alarm_changes(periods, ["job"], F.col("alarm"), 1, "slow_requests"), "latency_burn", notifications or scratch_dir(spark, "notifications"))
+    return incidents.latency_slo_burn(periods)
+
+
 def notify(changes: DataFrame, alarm: str, path: str) -> None:
     """Append one notification row per alarm state change (to ALARM and back to OK)."""
     changes.select(

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.operators import outcomes
 from scorewatch.operators import predictions as preds
 from scorewatch.session import scratch_dir, use_utc
 from scorewatch.sources import files, tables
@@ -97,6 +98,21 @@ def canary_comparison(spark: SparkSession, root: str) -> DataFrame:
     return preds.canary_comparison(preds.unique_predictions(_log(spark, root)))
 
 
+def labelled_predictions(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """Each logged prediction once, with whether a fraud chargeback stands against it and the money disputed."""
+    return outcomes.labelled(_log(spark, root), tables.read_table(spark, root, "chargebacks"), columns)
+
+
+def live_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and missed fraud money of the served models per day and variant, by later chargebacks."""
+    return outcomes.live_quality(labelled_predictions(spark, root, ["ts", "variant", "fraud_probability"]))
+
+
+def threshold_review(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and missed fraud money at every flagging threshold, to choose the cut-off."""
+    return outcomes.threshold_review(labelled_predictions(spark, root, ["fraud_probability"]))
+
+
 # Equivalent SQL (DuckDB dialect) for the prediction-log panels; repeated prediction ids count once.
 FLAGGED_COUNT_SQL = """
 WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1)
@@ -133,3 +149,28 @@ SELECT p.prediction_id, p.ts, p.fraud_probability, p.variant, p.log_date
 FROM p, m
 WHERE p.ts >= m.as_of - INTERVAL 6 HOUR AND p.ts <= m.as_of
 """
+
+LIVE_MODEL_QUALITY_SQL = """
+WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1),
+     cases AS (
+       SELECT DISTINCT case_id, prediction_id, coalesce(amount_usd, 0) AS usd FROM chargebacks
+       WHERE status = 'opened' AND reason = 'fraud'
+         AND case_id NOT IN (SELECT case_id FROM chargebacks WHERE status = 'reversed')),
+     fraud AS (SELECT prediction_id, SUM(usd) AS usd FROM cases GROUP BY 1),
+     labelled AS (
+       SELECT CAST(timezone('UTC', ts) AS DATE) AS day, coalesce(variant, 'unknown') AS variant,
+              fraud_probability >= 0.5 AND NOT isnan(fraud_probability) AS flagged, fraud.usd
+       FROM p LEFT JOIN fraud USING (prediction_id)),
+     counts AS (
+       SELECT day, variant, COUNT(*) AS n_predictions,
+              COUNT(*) FILTER (WHERE flagged AND usd IS NOT NULL) AS true_positives,
+              COUNT(*) FILTER (WHERE flagged AND usd IS NULL) AS false_positives,
+              COUNT(*) FILTER (WHERE NOT flagged AND usd IS NOT NULL) AS false_negatives,
+              CAST(coalesce(SUM(usd) FILTER (WHERE NOT flagged), 0) AS DECIMAL(28, 2)) AS missed_usd
+       FROM labelled GROUP BY 1, 2)
+SELECT day, variant, n_predictions, true_positives, false_positives, false_negatives,
+       coalesce(true_positives / nullif(true_positives + false_positives, 0), 0) AS precision,
+       coalesce(true_positives / nullif(true_positives + false_negatives, 0), 0) AS recall,
+       missed_usd
+FROM counts
+"""

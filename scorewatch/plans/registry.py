@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.operators import promotions
 from scorewatch.operators import registry as reg
 from scorewatch.plans import drift
 from scorewatch.session import scratch_dir, use_utc
@@ -42,6 +43,11 @@ def current_champion(spark: SparkSession, root: str) -> DataFrame:
     return reg.current_champion(_registry(spark, root))
 
 
+def promotion_audit(spark: SparkSession, root: str, min_improvement: float = 0.0) -> DataFrame:
+    """For every registered version, the champion at its creation and whether it cleared that bar."""
+    return promotions.promotion_audit(_registry(spark, root), min_improvement)
+
+
 def evaluation(spark: SparkSession, root: str, min_improvement: float = 0.0) -> DataFrame:
     """Winner against champion per experiment, with the metrics map kept for registration and points."""
     best = reg.select_best(reg.latest_run_per_type(_runs(spark, root)))

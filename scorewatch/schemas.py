@@ -106,6 +106,17 @@ PREDICTION_LOG = T.StructType(
     ]
 )
 
+CHARGEBACKS = T.StructType(
+    [
+        T.StructField("case_id", T.LongType()),
+        T.StructField("prediction_id", T.StringType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("amount_usd", T.DecimalType(18, 2)),
+    ]
+)
+
 TRAINING_RUNS = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -204,6 +215,7 @@ TABLES = {
     "feature_records": FEATURE_RECORDS,
     "score_requests": SCORE_REQUESTS,
     "prediction_log": PREDICTION_LOG,
+    "chargebacks": CHARGEBACKS,
     "training_runs": TRAINING_RUNS,
     "model_registry": MODEL_REGISTRY,
     "http_requests": HTTP_REQUESTS,

@@ -256,8 +256,22 @@ def stream_service_metrics(
 # ---------------------------------------------------------------- alarms
 
 
+#: State of a change that was emitted and that late rows undid.
+WITHDRAWN = "WITHDRAWN"
+
+
+def alarm_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """The newest verdict on each job and period of which a change was ever emitted: (job, period_start, state, error_percent)."""
+    emitted = spark.read.parquet(path).groupBy("job", "period_start")
+    return emitted.agg(F.max_by(F.struct("state", "error_percent"), "emission").alias("v")).select("job", "period_start", "v.*")
+
+
 def emit_alarm_changes(spark: SparkSession, state: str, closed_before_us: int | None) -> None:
-    """Append error-rate alarm changes of closed periods that were not emitted yet, and notify each."""
+    """Append what is new about the error-rate alarm in closed periods, and notify each new or withdrawn change.
+
+    Late rows can add a change, undo one or alter its percentage.  Nothing emitted is rewritten: a correction is one more
+    row for its job and period, and the newest row holds.
+    """
     partials = os.path.join(state, "partials")
     changes_path = os.path.join(state, "changes")
     if not _exists(partials):
@@ -266,14 +280,22 @@ def emit_alarm_changes(spark: SparkSession, state: str, closed_before_us: int |
         F.sum("requests").alias("requests"), F.sum("errors").alias("errors")
     )
     changes = ts.error_rate_alarm(counts)
+    closed = F.lit(True)
     if closed_before_us is not None:
-        changes = changes.where(F.unix_micros("period_start") + F.lit(300 * 1_000_000) <= F.lit(closed_before_us))
+        closed = F.unix_micros("period_start") + F.lit(300 * 1_000_000) <= F.lit(closed_before_us)
+    changes = changes.where(closed)
+    emission, known = 0, changes.limit(0)
     if _exists(changes_path):
-        done = spark.read.parquet(changes_path).select("job", "period_start")
-        changes = changes.join(done, ["job", "period_start"], "left_anti")
-    new = changes.cache()
-    new.write.mode("append").parquet(changes_path)
-    notify(new, "error_rate", os.path.join(state, "notifications"))
+        emission = (spark.read.parquet(changes_path).agg(F.max("emission")).first()[0] or 0) + 1
+        known = alarm_verdicts(spark, changes_path).where(closed)
+    known = known.select("job", "period_start", F.col("state").alias("old_state"), F.col("error_percent").alias("old_percent"))
+    both = changes.join(known, ["job", "period_start"], "full").withColumn("state", F.coalesce("state", F.lit(WITHDRAWN)))
+    differs = ~F.col("state").eqNullSafe(F.col("old_state")) | ~F.col("error_percent").eqNullSafe(F.col("old_percent"))
+    new = both.where(differs).withColumn("emission", F.lit(emission).cast("long")).persist()
+    # Written last, so that a stop in between repeats a notification and loses none.
+    changed = new.where(~F.col("state").eqNullSafe(F.col("old_state")))
+    notify(changed.select("job", "period_start", "state", "error_percent"), "error_rate", os.path.join(state, "notifications"))
+    new.select("job", "period_start", "state", "error_percent", "emission").write.mode("append").parquet(changes_path)
     new.unpersist()
 
 
@@ -284,7 +306,7 @@ def stream_alarms(
     lateness_hours: float = 24.0,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Error-rate alarm changes per job, kept up to date as requests stream in."""
+    """Error-rate alarm changes per job, kept up to date as requests stream in, late ones included."""
     out = out or scratch_dir(spark, "stream-alarms")
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
 
@@ -303,4 +325,4 @@ def stream_alarms(
     )
     query.awaitTermination()
     emit_alarm_changes(spark, out, None)
-    return spark.read.parquet(os.path.join(out, "changes"))
+    return alarm_verdicts(spark, os.path.join(out, "changes")).where(F.col("state") != WITHDRAWN)

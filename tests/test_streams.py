@@ -83,3 +83,30 @@ def test_repeated_requests_get_their_own_prediction_ids_in_batch_and_stream(spar
     assert batch.select("prediction_id").distinct().count() == batch.count() > 0
     cols = ["prediction_id", "request_id", "fraud_probability", "variant"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_late_file_undoes_an_alarm(spark, tmp_out):
+    import datetime as dt
+    import os
+
+    start = dt.datetime(2026, 11, 1)
+    schema = "ts timestamp, job string, instance string, handler string, method string, status string, duration_s double"
+
+    def deliver(name, rows, age):
+        # Made-up requests: (minute, status, how many).
+        data = [(start + dt.timedelta(minutes=m), "shop", "i", "/x", "GET", status, 0.1) for m, status, n in rows for _ in range(n)]
+        path = f"{tmp_out}/t/http_requests/{name}.parquet"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        spark.createDataFrame(data, schema).toPandas().to_parquet(path, coerce_timestamps="us")
+        os.utime(path, (age, age))
+
+    deliver("a", [(0, "500", 1), (5, "500", 1), (10, "200", 1), (600, "200", 1)], 1_000_000_000)
+    first = jobs.stream_alarms(spark, tmp_out + "/t", tmp_out + "/s", lateness_hours=1)
+    assert [r["state"] for r in first.orderBy("period_start").collect()] == ["ALARM", "OK"]
+    deliver("b", [(5, "200", 300), (20, "500", 1), (25, "500", 2)], 1_000_000_100)
+    second = jobs.stream_alarms(spark, tmp_out + "/t", tmp_out + "/s", lateness_hours=1)
+    batch = ts.error_rate_alarm(ts.error_rate_periods(tables.read_table(spark, tmp_out + "/t", "http_requests")))
+    cols = ["job", "period_start", "state", "error_percent"]
+    assert _rows(second, cols) == _rows(batch, cols) and second.count() == 2
+    notes = spark.read.parquet(tmp_out + "/s/notifications/error_rate").groupBy("state").count().collect()
+    assert {r["state"]: r["count"] for r in notes} == {"ALARM": 2, "OK": 2, "WITHDRAWN": 2}
