@@ -197,8 +197,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
 
     n_links counts the other vectors at the threshold or above, component_id is the smallest id reachable by links, and
     kept marks the vector with that id.  Equal vectors are searched once and counted each.  Null and zero vectors, those
-    with null or non-finite numbers or another width than most, and rows without an id link with nothing.  `lists`
-    defaults to the square root of the number of distinct vectors, at most SAMPLE / 32.  Other columns are ignored.
+    with null or non-finite numbers, and rows without an id link with nothing.  Vectors of different widths don't link;
+    each width has its own index.  `lists` defaults to the square root of the number of distinct vectors, at most
+    SAMPLE / 32.  Other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
@@ -206,13 +207,20 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     # Equal vectors are told by two hashes; -0.0 and 0.0 count as equal.
     same = F.transform("vector", lambda v: v + F.lit(0.0))
     rows = rows.select("id", F.when(sound, same).alias("vector"))
+    # Squares of very large or small numbers are no numbers any more, so such vectors are brought to a length near 1.
+    largest = F.array_max(F.transform("vector", F.abs))
+    rows = rows.withColumn("vector", F.when(largest.between(1e-100, 1e100), F.col("vector")).otherwise(F.transform("vector", lambda v: v / largest)))
     rows = rows.withColumns({"mark": F.xxhash64("vector"), "check": F.xxhash64(F.lit(1), "vector")})
-    widths = rows.where("vector is not null").groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if widths is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
-    width = widths[0]
-    fit = F.size("vector") == width
-    distinct = stored(rows.where(fit).groupBy("mark", "check", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    widths = rows.where("vector is not null").select(F.size("vector")).distinct().collect()
+    found = rows.where("vector is null").select("id", F.lit(0).cast("long"), "id", F.col("id").isNotNull())
+    for (width,) in widths:
+        found = found.union(_of_width(rows.where(F.size("vector") == width), width, cosine, lists))
+    return found.toDF(id_col, "n_links", "component_id", "kept")
+
+
+def _of_width(rows: DataFrame, width: int, cosine: float, lists: int | None) -> DataFrame:
+    """(id, links, component, kept) for `rows` (id, vector, mark, check), whose vectors all have `width` numbers."""
+    distinct = stored(rows.groupBy("mark", "check", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     n = distinct.count()
     lists = lists or max(1, min(int(n**0.5), SAMPLE // 32))
     sample = distinct.orderBy("mark").limit(min(SAMPLE, 32 * lists + 8192)).select("vector").toPandas()["vector"]
@@ -230,9 +238,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
     found = stored(both.mapInPandas(_searched(index, width), "id long, links long, other long"), "vector-links")
 
     groups = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")).union(
-        rows.where(fit).join(distinct.select("mark", "check", F.col("id").alias("first")), ["mark", "check"]).select("first", "id")))
+        rows.join(distinct.select("mark", "check", F.col("id").alias("first")), ["mark", "check"]).select("first", "id")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     known = distinct.select("mark", "check", "id", "copies").join(links, "id", "left").select("mark", "check", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"))
-    result = rows.select("id", F.when(fit, F.col("mark")).alias("mark"), "check").join(known, ["mark", "check"], "left").join(groups, "id", "left")
+    result = rows.select("id", "mark", "check").join(known, ["mark", "check"], "left").join(groups, "id", "left")
     component = F.coalesce("component_id", "id")
-    return result.select(F.col("id").alias(id_col), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
+    return result.select("id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
