@@ -149,7 +149,7 @@ def write_ids(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | None
             return pa.RecordBatch.from_pylist([row], schema=_BLOCKS)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(text.as_py() for text in batch.column(1))):
                 held.append((doc_id, ids + end))
                 size += len(ids) // 4 + 1
                 if size >= BLOCK:

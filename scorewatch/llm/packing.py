@@ -148,7 +148,7 @@ def pack(docs: DataFrame, capacity: int = 2048, end_id: int = 1, tokenizer: str
         encoder = encoder_for(content.value)
         made = _Sequences(capacity, TaskContext.get().partitionId())
         for batch in batches:
-            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder.encode(text.as_py() for text in batch.column(1))):
                 made.add(doc_id, tokens + end)
                 if len(made.rows) >= POOL:
                     yield made.taken()

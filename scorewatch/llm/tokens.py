@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from scorewatch.llm.workers import held
 
 #: Words and pieces kept between batches, and characters encoded at once; all bound a worker's memory.
-KEPT_WORDS, KEPT_PIECES = 400_000, 300_000
+KEPT_WORDS, KEPT_PIECES = 220_000, 120_000
 PIECE = 1 << 20
 
 #: How byte-level tokenizers split a text, and the characters by which they write bytes: printable ones stand for themselves.
