@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from scorewatch.llm.workers import held
 ORDER = 4
 UNKNOWN = "und"
 #: Words whose costs a worker keeps.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 #: Texts scored at once.
 TEXTS = 256
 
@@ -37,27 +38,33 @@ class LanguageModel:
         """`words`: language, word, count."""
         self.languages = sorted({language for language, _, _ in words})
         place = {language: i for i, language in enumerate(self.languages)}
-        self.counts: dict[bytes, list[int]] = defaultdict(lambda: [0] * len(place))
+        counts: dict[bytes, list[int]] = defaultdict(lambda: [0] * len(place))
         for language, word, n in words:
             i, coded = place[language], b" " + word.encode().translate(_FOLD) + b" "
             for end in range(2, len(coded) + 1):
                 for start in range(max(end - ORDER - 1, 0), end):
-                    self.counts[coded[start:end]][i] += n
-        self.counts, self.name = dict(self.counts), uuid.uuid4().hex
-
-    def prepare(self) -> None:
-        """Sorts the counts into arrays for scoring.  A sequence is one number, its last byte lowest; no byte is 0."""
-        grams = np.array([int.from_bytes(g) for g in self.counts], np.uint64)
-        counts = np.array(list(self.counts.values()), np.int64).reshape(len(self.counts), len(self.languages))
+                    counts[coded[start:end]][i] += n
+        # Sorted arrays for scoring.  A sequence is one number, its last byte lowest; no byte is 0.
+        grams = np.array([int.from_bytes(g) for g in counts], np.uint64)
         order = np.argsort(grams)
-        self.grams, self.seen = grams[order], counts[order]
+        self.grams, self.seen = grams[order], np.array(list(counts.values()), np.int64).reshape(len(counts), len(self.languages))[order]
         self.contexts, place = np.unique(self.grams >> np.uint64(8), return_inverse=True)
         self.totals, self.kinds = (np.zeros((len(self.contexts), len(self.languages)), np.int64) for _ in range(2))
         np.add.at(self.totals, place, self.seen)
         np.add.at(self.kinds, place, self.seen > 0)
+        self.name = uuid.uuid4().hex
+        self._forget()
+
+    def _forget(self) -> None:
         self.rows: dict[bytes, int] = {}
         self.bits = np.zeros((0, len(self.languages)))
 
+    def fresh(self) -> LanguageModel:
+        """The same model, which knows no words yet and shares none that it learns."""
+        model = copy(self)
+        model._forget()
+        return model
+
     def _steps(self, grams: np.ndarray) -> np.ndarray:
         """Bits for the last byte of each sequence after the bytes before it, by language."""
         bits = np.zeros((len(grams), len(self.languages)))
@@ -91,7 +98,7 @@ class LanguageModel:
         """Language, its probability when all are equally likely before, and bits per byte, for each text."""
         split = [(t or "").encode("utf-8", "replace").translate(_FOLD).split() for t in texts]
         if len(self.rows) > KEPT_WORDS:
-            self.rows, self.bits = {}, self.bits[:0]
+            self._forget()
         new = list(set().union(*split) - self.rows.keys())
         if new and self.languages:
             self._learn_words(new)
@@ -108,13 +115,8 @@ class LanguageModel:
 
 
 def _prepared(model: LanguageModel) -> LanguageModel:
-    """`model` ready for scoring; a worker's tasks share it and the words it knows."""
-
-    def ready() -> LanguageModel:
-        model.prepare()
-        return model
-
-    return held(("language", model.name), ready)
+    """A copy of `model` that a worker's tasks share, with the words it knows."""
+    return held(("language", model.name), model.fresh)
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", texts_per_language: int = 200, longest: int = 20_000) -> LanguageModel:

@@ -188,8 +188,8 @@ def test_each_labelled_language_is_learned(spark):
     rows += [("it", text) for text in italian] + [("it", "ciao")] * 300
     model = languages.train(spark.createDataFrame(rows, "lang string, text string"), texts_per_language=5)
     assert model.languages == ["el", "en", "it", "ru"]
-    assert all(model.counts[f" {text[:3]}".encode()][2] for text in italian)
-    model.prepare()
+    seen = dict(zip(model.grams.tolist(), model.seen.tolist()))
+    assert all(seen[int.from_bytes(f" {text[:3]}".encode())][2] for text in italian)
     found = model.identify([greek, russian, *italian])
     assert [x[0] for x in found] == ["el", "ru", "it", "it", "it", "it"] and all(x[2] < 8 for x in found)
 
