@@ -60,6 +60,7 @@ def groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int, boo
 class _Vocabulary:
     def __init__(self, spelled: list[bytes]):
         self.spelled, self.sizes = spelled, np.array([len(s) for s in spelled])
+        self.numbers = list(map(str, range(len(spelled))))
 
     def ends(self, ids: np.ndarray) -> list[int]:
         return self.sizes[ids].cumsum().tolist()
@@ -86,17 +87,19 @@ class Aligner:
         for text, data, b in zip(texts, self.encoder.encode([" " + text for text in texts]), ids_b):
             own_a, own_b = np.frombuffer(data, "<u4").astype(np.int64), np.array(b, np.int64)
             a, spelled = own_a.tolist(), f" {text}".encode()
-            if not text or self.a.text(a) != spelled or self.b.text(b) != spelled:
+            ends_a, ends_b = self.a.ends(own_a), self.b.ends(own_b)
+            # A byte-level tokenizer can leave out bytes, but it changes none.
+            if not text or ends_a[-1:] != [len(spelled)] or self.b.text(b) != spelled:
                 yield none
                 continue
-            ends_a, ends_b = self.a.ends(own_a), self.b.ends(own_b)
+            text_a, text_b = list(map(self.a.numbers.__getitem__, a)), list(map(self.b.numbers.__getitem__, b))
             found, starts, linked = [], [], []
             for i, i_end, j, j_end, single in groups(ends_a, ends_b):
                 if single:
-                    found += [f"{x}|{y}" for x, y in zip(a[i:i_end], b[j:j_end])]
+                    found += map("|".join, zip(text_a[i:i_end], text_b[j:j_end]))
                     starts.append((i, j, i_end - i))
                     continue
-                found.append(f"{','.join(map(str, a[i:i_end]))}|{','.join(map(str, b[j:j_end]))}")
+                found.append(f"{','.join(text_a[i:i_end])}|{','.join(text_b[j:j_end])}")
                 while i < i_end:
                     linked.append(a[i] << 32 | b[j])
                     i, j = i + (ends_a[i] <= ends_b[j]), j + (ends_b[j] <= ends_a[i])
