@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewatch.operators.predictions import unique_predictions
+from scorewatch.schemas import MODEL_INPUTS
 
 MONEY = "decimal(28,2)"
 
@@ -29,6 +30,27 @@ def labelled(log: DataFrame, chargebacks: DataFrame, columns: list[str]) -> Data
     return joined.select("prediction_id", *columns, F.col("disputed_usd").isNotNull().alias("is_fraud"), money.alias("disputed_usd"))
 
 
+def usable_rows(rows: DataFrame) -> DataFrame:
+    """Labelled predictions to train and measure on: the served score and all model inputs are finite; is_fraud is 0 or 1."""
+    finite = F.lit(True)
+    for c in ["fraud_probability", *MODEL_INPUTS]:
+        finite = finite & (F.abs(F.col(c).cast("double")) < float("inf"))  # false for NaN, which sorts last
+    return rows.where(finite).withColumn("is_fraud", F.col("is_fraud").cast("int"))
+
+
+def decision_changes(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Predictions and disputed money by served flag, challenger's flag and outcome; all eight combinations."""
+    keys = ["served_flagged", "challenger_flagged", "is_fraud"]
+    counts = rows.groupBy(
+        (F.col("fraud_probability") >= threshold).alias("served_flagged"),
+        (F.col("challenger_probability") >= threshold).alias("challenger_flagged"),
+        (F.col("is_fraud") == 1).alias("is_fraud"),
+    ).agg(F.count("*").alias("n_predictions"), F.sum("disputed_usd").alias("disputed_usd"))
+    grid = rows.sparkSession.range(8).select(*[(F.col("id").bitwiseAND(1 << i) > 0).alias(k) for i, k in enumerate(keys)])
+    money = F.coalesce("disputed_usd", F.lit(0)).cast(MONEY).alias("disputed_usd")
+    return grid.join(counts, keys, "left").select(*keys, F.coalesce("n_predictions", F.lit(0)).cast("long").alias("n_predictions"), money)
+
+
 def _ratio(part: str, *others: str) -> Column:
     whole = sum((F.col(c) for c in others), F.col(part))
     return F.when(whole > 0, F.col(part) / whole).otherwise(0.0)

@@ -33,7 +33,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.operators.evaluation import apply_scaler, fit_scaler
@@ -142,11 +142,14 @@ class LinearLogit:
     coefficients: list[float]
     inputs: list[str]
 
-    def probability(self, cols: Sequence[str] | None = None):
-        cols = list(cols or self.inputs)
+    def log_odds(self, values: Sequence[Column]) -> Column:
         z = F.lit(self.intercept)
-        for c, b in zip(cols, self.coefficients):
-            z = z + F.lit(b) * F.col(c).cast("double")
+        for value, b in zip(values, self.coefficients):
+            z = z + F.lit(b) * value.cast("double")
+        return z
+
+    def probability(self, cols: Sequence[str] | None = None) -> Column:
+        z = self.log_odds([F.col(c) for c in cols or self.inputs])
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 

@@ -139,8 +139,21 @@ def train_candidates(
     model_types: list[str] | None = None,
 ) -> tuple[DataFrame, dict[str, tr.ModelBundle]]:
     """Split once, fit every candidate, measure it on the validation rows, save its bundle and log a run."""
-    model_types = model_types or tr.MODEL_TYPES
     split, stats = split_and_scale(tr.complete_rows(features))
+    return fit_candidates(spark, split, stats, model_dir, runs_path, experiment, model_types)
+
+
+def fit_candidates(
+    spark: SparkSession,
+    split: DataFrame,
+    stats: dict,
+    model_dir: str,
+    runs_path: str,
+    experiment: str,
+    model_types: list[str] | None = None,
+) -> tuple[DataFrame, dict[str, tr.ModelBundle]]:
+    """The same for complete rows whose column `split` already says 'train' or 'validation'."""
+    model_types = model_types or tr.MODEL_TYPES
     scaled = ev.apply_scaler(split, stats).cache()
     train = scaled.where(F.col("split") == "train").cache()
     validation = scaled.where(F.col("split") == "validation")

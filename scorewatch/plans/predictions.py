@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.operators import outcomes
+from scorewatch.operators import calibration, outcomes
 from scorewatch.operators import predictions as preds
 from scorewatch.session import scratch_dir, use_utc
 from scorewatch.sources import files, tables
@@ -113,6 +113,16 @@ def threshold_review(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.threshold_review(labelled_predictions(spark, root, ["fraud_probability"]))
 
 
+def calibrate_scores(spark: SparkSession, root: str) -> DataFrame:
+    """What share of payments was fraud at each served score, per model variant."""
+    return calibration.calibrate(labelled_predictions(spark, root, ["variant", "fraud_probability"]))
+
+
+def canary_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the canary model ranks live fraud better than the stable one by more than chance."""
+    return calibration.canary_test(labelled_predictions(spark, root, ["variant", "fraud_probability"]))
+
+
 # Equivalent SQL (DuckDB dialect) for the prediction-log panels; repeated prediction ids count once.
 FLAGGED_COUNT_SQL = """
 WITH p AS (SELECT * FROM prediction_log QUALIFY row_number() OVER (PARTITION BY prediction_id) = 1)
