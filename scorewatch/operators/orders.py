@@ -8,7 +8,7 @@ large share of the requests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewatch.operators.ranking import rank_rows
@@ -84,6 +84,33 @@ def price_orders(validated: DataFrame) -> DataFrame:
     )
 
 
+def sales_report(validated: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units, revenue and buyers per UTC day and product, and what was asked for while it was out of stock.
+
+    Requests refused because the user or product is unknown count nowhere.  A missing quantity is 1; others count as
+    they are, so returns (negative quantities) lower the revenue.
+    """
+    sold, refused = F.col("accepted"), ~F.col("accepted")
+    quantity = F.coalesce("quantity", F.lit(1))
+    money = (F.col("_price") * quantity.cast("decimal(10,0)")).cast("decimal(18,2)")
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+    counted = validated.where(sold | F.col("reason").endswith("is out of stock"))
+    days = counted.groupBy(F.to_date("requested_at").alias("day"), "product_id").agg(
+        F.count_if(sold).alias("orders"),
+        total(sold, quantity).cast("long").alias("units"),
+        total(sold, money).cast("decimal(28,2)").alias("revenue_usd"),
+        F.count_distinct(F.when(sold, F.col("user_id"))).alias("buyers"),
+        F.count_if(refused).alias("refused_orders"),
+        total(refused, money).cast("decimal(28,2)").alias("lost_usd"),
+    )
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return days.join(names, "product_id").select(
+        "day", "product_id", "product_name", "orders", "units", "revenue_usd", "buyers", "refused_orders", "lost_usd")
+
+
 def assign_ids(accepted: DataFrame, start_after: int = 0, order_col: str = "seq", out: str = "order_id") -> DataFrame:
     """Gapless ids start_after + 1, start_after + 2, ... in `order_col` order, computed without a single-task window."""
     ranked = rank_rows(accepted, [order_col], [], "_rank")

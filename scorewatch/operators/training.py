@@ -187,6 +187,15 @@ def mlp_estimator(n_inputs: int, max_iter: int = 300, seed: int = 42) -> Multila
     )
 
 
+def in_fixed_order(rows: DataFrame, cols: Sequence[str], rows_per_partition: int = 50_000) -> DataFrame:
+    """`rows` in partitions and an order that depend on the rows alone.
+
+    Trees compare sums that depend on the order of their terms, so a refit on the same rows should add them alike.
+    """
+    partitions = rows.count() // rows_per_partition + 1
+    return rows.repartition(partitions, *cols).sortWithinPartitions(*cols)
+
+
 def fit_candidate(
     model_type: str,
     train: DataFrame,
@@ -204,7 +213,8 @@ def fit_candidate(
         data.unpersist()
         return LinearLogit(b0, coefs, list(inputs))
     if model_type == "xgboost":
-        data = data.withColumn("_weight", F.when(F.col(label_col) == 1, F.lit(positive_weight)).otherwise(F.lit(1.0))).cache()
+        data = data.withColumn("_weight", F.when(F.col(label_col) == 1, F.lit(positive_weight)).otherwise(F.lit(1.0)))
+        data = in_fixed_order(data, [*inputs, label_col]).cache()
         model = gbt_estimator().fit(data)
         data.unpersist()
         return model

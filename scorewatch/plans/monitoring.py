@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewatch.operators import drift, incidents
+from scorewatch.operators import archive, drift, incidents
 from scorewatch.operators import timeseries as ts
 from scorewatch.session import scratch_dir, use_utc
 from scorewatch.sources import tables
@@ -32,6 +32,13 @@ def http_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ts.http_metrics(_requests(spark, root))
 
 
+def metric_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Archive the metric samples as one row per series and hour, before the samples expire; return the whole archive."""
+    path = os.path.join(out or scratch_dir(spark, "metric-archive"), "hours")
+    archive.append_hours(archive.hourly(_samples(spark, root)), path)
+    return archive.read_hours(spark, path)
+
+
 def select_series(spark: SparkSession, root: str) -> DataFrame:
     """5xx request counters of the production namespace."""
     return ts.select_series(_samples(spark, root), REQUESTS_TOTAL, {"namespace": "production"}, {"status": "5.."})
@@ -141,3 +148,17 @@ WHERE name = 'http_requests_total'
   AND regexp_full_match(coalesce(status, ''), '5..')
   AND coalesce(namespace, '') = 'production'
 """
+
+METRIC_ARCHIVE_SQL = """
+WITH s AS (
+       SELECT name, job, instance, handler, method, status, namespace, pod, le, ts, MAX(value) AS value
+       FROM metric_samples WHERE CAST(value AS VARCHAR) <> 'nan' GROUP BY ALL),
+     d AS (
+       SELECT *, lag(value) OVER (PARTITION BY name, job, instance, handler, method, status, namespace, pod, le ORDER BY ts) AS before FROM s)
+SELECT name, job, instance, handler, method, status, namespace, pod, le, date_trunc('hour', ts) AS hour_start,
+       COUNT(*) AS n_samples, MIN(value) AS min_value, MAX(value) AS max_value, AVG(value) AS mean_value,
+       arg_max(value, ts) AS last_value,
+       CASE WHEN any_value(regexp_matches(name, '_(total|bucket)$'))
+            THEN SUM(CASE WHEN before IS NULL THEN 0 WHEN value < before THEN value ELSE value - before END) END AS increase
+FROM d GROUP BY ALL
+"""

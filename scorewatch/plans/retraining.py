@@ -3,8 +3,9 @@
 When the drift check over the prediction log reports drift, the features are
 rebuilt from the raw transactions, the three candidates are trained and
 logged as runs, the latest candidates are compared with the champion, and
-an improved winner is registered as pending approval.  The outcome (or the
-error) is recorded as one row of a retraining log.
+an improved winner is registered as pending approval.  The outcome is
+recorded as one row of a retraining log; an error is recorded there too, and
+then raised.
 """
 
 from __future__ import annotations
@@ -43,6 +44,12 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
+def _log_outcome(spark: SparkSession, out: str, record: dict) -> DataFrame:
+    row = spark.createDataFrame([tuple(record.get(f.name) for f in OUTCOME_SCHEMA.fields)], OUTCOME_SCHEMA)
+    row.write.mode("append").parquet(os.path.join(out, "retraining_log"))
+    return row
+
+
 def retrain_on_drift(
     spark: SparkSession,
     root: str,
@@ -90,7 +97,6 @@ def retrain_on_drift(
                 registered_version=registered["version"] if registered else None,
             )
         except Exception:
-            record.update(outcome="failed", error=traceback.format_exc(limit=3))
-    result = spark.createDataFrame([tuple(record.get(f.name) for f in OUTCOME_SCHEMA.fields)], OUTCOME_SCHEMA)
-    result.write.mode("append").parquet(os.path.join(out, "retraining_log"))
-    return result
+            _log_outcome(spark, out, {**record, "outcome": "failed", "error": traceback.format_exc(limit=3)})
+            raise
+    return _log_outcome(spark, out, record)

@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.functions import requests as rq
 from scorewatch.operators import predictions as preds
 from scorewatch.operators import scoring as sc
+from scorewatch.operators.feature_store import RECORD_FEATURES, serving_skew
 from scorewatch.operators.frames import keep_where
 from scorewatch.operators.training import ModelBundle
 from scorewatch.plans import models
@@ -89,3 +91,14 @@ def batch_score_job(spark: SparkSession, root: str, out: str | None = None, bund
     return log.select(
         "prediction_id", "request_id", "ts", "expires_at", "fraud_probability", "is_fraud", "variant", "log_date", *MODEL_INPUTS
     )
+
+
+def served_feature_check(spark: SparkSession, root: str, tolerance: float = 0.001) -> DataFrame:
+    """Whether valid scoring requests carried the features that the feature store held for their transaction."""
+    checked = sc.validate_requests(_requests(spark, root))
+    named = rq.field(rq.parse_object(F.col("body")), "transaction_id")
+    transaction = F.when(F.col("valid") & rq.is_json_string(named), F.try_variant_get(named, "$", "string"))
+    asked = checked.select(transaction.alias("transaction_id"), "received_at", *RECORD_FEATURES)
+    # Cached, since the check reads the requests twice and parsing the bodies is its costliest part.
+    asked = keep_where(asked, F.col("transaction_id").isNotNull()).cache()
+    return serving_skew(asked, tables.read_table(spark, root, "feature_records"), tolerance)
