@@ -88,6 +88,14 @@ def rank_rows(
     return running_total(df, order_cols, group_cols, F.lit(1).cast("long"), out, partitions)
 
 
+#: How far from a quantile's rank, as a share of all rows, the values that enclose it are taken, and the accuracy of the
+#: sketch that proposes them.  Both only decide how many values are left to sort.
+SKETCH_MARGIN, SKETCH_ACCURACY = 0.0005, 4000
+
+#: Groups up to which their cuts (some hundred bytes each) are broadcast; beyond that, rows are shuffled to them.
+BROADCAST_GROUPS = 20_000
+
+
 def exact_quantiles(
     values: DataFrame,
     group_col: str,
@@ -97,30 +105,39 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at 0-based position p * (n - 1).
 
-    Values are first counted per distinct value (so heavy repeats cost one
-    row), then located by their running count; only the at most two values
-    around each requested position are kept.  Returns (group, n, quantiles
-    array in `probs` order).
+    A sketch proposes values just below and just above each quantile.  They cut the group's values into intervals, and
+    exact counts of these tell which ones hold the wanted positions.  Only values in such intervals are sorted, so a poor
+    sketch costs time and not exactness.  Nulls don't count.  Returns (group, n, quantiles array in `probs` order).
     """
-    counts = values.groupBy(group_col, value_col).agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_total(counts, [value_col], [group_col], F.col("_c"), "_cum")
-    sizes = counts.groupBy(group_col).agg(F.sum("_c").alias("_n"))
+    shared_root(values.sparkSession)
+    values = values.select(group_col, value_col).where(F.col(value_col).isNotNull())
+    near = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-SKETCH_MARGIN, SKETCH_MARGIN)})
+    proposed = F.percentile_approx(value_col, F.array(*map(F.lit, near)), SKETCH_ACCURACY)
+    # Written once, as both passes below must cut alike and a sketch can differ when it is made again.
+    cuts = values.groupBy(group_col).agg(proposed.alias("_cuts")).checkpoint()
+    sent = F.broadcast if cuts.count() <= BROADCAST_GROUPS else (lambda groups: groups)
+    part = sum((F.when(F.col(value_col) > F.col("_cuts")[i], 1).otherwise(0) for i in range(len(near))), F.lit(0))
+
+    sizes = values.join(sent(cuts), group_col).groupBy(group_col, part.alias("_part")).agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    parts = F.array_sort(F.collect_list(F.struct("_part", "_c")))  # at most one more than there are cuts
+    groups = sizes.groupBy(group_col).agg(F.sum("_c").alias("_n"), parts.alias("_parts"))
     positions = F.array(*[F.lit(float(p)) * (F.col("_n") - 1) for p in probs])
-    wanted = F.array_distinct(
-        F.flatten(F.transform(positions, lambda x: F.array(F.floor(x), F.ceil(x))))
-    )
-    located = (
-        cum.join(sizes, group_col)
-        .select(
-            group_col,
-            value_col,
-            F.explode(
-                F.filter(wanted, lambda i: (i >= F.col("_cum") - F.col("_c")) & (i < F.col("_cum")))
-            ).alias("_idx"),
-        )
-    )
-    picked = located.groupBy(group_col).agg(F.map_from_entries(F.collect_list(F.struct("_idx", value_col))).alias("_at"))
-    picked = picked.join(sizes, group_col)
+    wanted = F.array_distinct(F.flatten(F.transform(positions, lambda x: F.array(F.floor(x), F.ceil(x)))))
+    before = F.aggregate(F.slice("_parts", 1, F.col("_i")), F.lit(0).cast("long"), lambda n, x: n + x["_c"])
+    held = groups.select(group_col, "_n", wanted.alias("_wanted"), "_parts", F.posexplode("_parts").alias("_i", "_p"))
+    held = held.select(group_col, "_n", "_p.*", "_wanted", before.alias("_before"))
+    inside = F.filter("_wanted", lambda i: (i >= F.col("_before")) & (i < F.col("_before") + F.col("_c")))
+    held = held.withColumn("_wanted", inside).where(F.size("_wanted") > 0).drop("_c")
+
+    # Counted per distinct value first, so that heavy repeats cost one row.
+    cut_open = held.groupBy(group_col).agg(F.collect_list("_part").alias("_open")).join(sent(cuts), group_col)
+    left = values.join(sent(cut_open), group_col).withColumn("_part", part).where(F.array_contains("_open", F.col("_part")))
+    counts = left.groupBy(group_col, "_part", value_col).agg(F.count(F.lit(1)).alias("_c"))
+    cum = running_total(counts, [value_col], [group_col, "_part"], F.col("_c"), "_cum").join(sent(held), [group_col, "_part"])
+    end = F.col("_before") + F.col("_cum")
+    here = F.filter("_wanted", lambda i: (i >= end - F.col("_c")) & (i < end))
+    located = cum.select(group_col, "_n", value_col, F.explode(here).alias("_idx"))
+    picked = located.groupBy(group_col, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_idx", value_col))).alias("_at"))
 
     def interp(p: float) -> Column:
         pos = F.lit(float(p)) * (F.col("_n") - 1)
