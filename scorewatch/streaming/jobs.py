@@ -4,9 +4,9 @@ Sources are file streams with declared schemas.  Stateless scoring writes
 to exactly-once file sinks with checkpoints.  The stateful jobs do not keep
 their aggregates in streaming state with a watermark, because late rows
 must never be dropped: each micro-batch instead appends its partial counts
-(or rows) under a folder named by its batch id, and readers keep one
-attempt per batch, so a restart from the checkpoint neither loses nor
-double counts a batch and no file is ever rewritten.
+(or rows) under its batch id, and readers keep one finished attempt per
+batch, so a restart from the checkpoint neither loses nor double counts a
+batch and no file is ever rewritten.
 Reports and alarm changes are emitted when their window or period is
 closed (older than the allowed lateness behind the newest event) and at the
 end of the input; an anti-join against what was already emitted makes each
@@ -32,6 +32,7 @@ from scorewatch.schemas import DRIFT_FEATURES, TABLES
 from scorewatch.session import scratch_dir, use_utc
 from scorewatch.sources import files
 from scorewatch.sources.tables import table_path
+from scorewatch.streaming.partials import add_counts, read_counts, sum_counts
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,22 +53,6 @@ def _exists(path: str) -> bool:
     return files.has_data(path)
 
 
-def write_batch_partial(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's partial result to a new attempt folder of that batch.
-
-    A replayed batch writes another attempt with the same content instead of
-    replacing files; `read_batch_partials` keeps one attempt per batch.
-    """
-    df.write.parquet(os.path.join(folder, f"batch={batch_id}", f"attempt={uuid.uuid4().hex}"))
-
-
-def read_batch_partials(spark: SparkSession, folder: str) -> DataFrame:
-    """Every batch's partial result, one committed attempt per batch."""
-    parts = spark.read.parquet(folder)
-    first = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return parts.join(first, ["batch", "attempt"]).drop("batch", "attempt")
-
-
 # ---------------------------------------------------------------- scoring
 
 
@@ -204,13 +189,13 @@ def stream_drift(
 # ---------------------------------------------------------------- service metrics
 
 
-def service_window_counts(requests: DataFrame, size_s: int = 300, slide_s: int = 30) -> DataFrame:
-    """Request, error and latency-bucket counts per job and sliding window [s, s + size)."""
+def service_slot_counts(requests: DataFrame, slot_s: int = 30) -> DataFrame:
+    """Request, error and latency-bucket counts per job and slot [s, s + slot_s); requests without a time have no slot."""
     d = F.col("duration_s")
-    is_err = F.col("status").startswith("5")
-    return requests.groupBy("job", F.window("ts", f"{size_s} seconds", f"{slide_s} seconds").start.alias("window_start")).agg(
+    timed = requests.where(F.col("ts").isNotNull())
+    return timed.groupBy("job", ts.window_start(F.col("ts"), slot_s).alias("slot_start")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_if(is_err).alias("errors"),
+        F.count_if(F.col("status").startswith("5")).alias("errors"),
         F.count_if(d <= 0.1).alias("le_0_1"),
         F.count_if(d <= 0.5).alias("le_0_5"),
         F.count_if(d <= 1.0).alias("le_1_0"),
@@ -218,18 +203,16 @@ def service_window_counts(requests: DataFrame, size_s: int = 300, slide_s: int =
     )
 
 
-def merge_window_counts(partials: DataFrame) -> DataFrame:
-    """Sum partial window counts and derive the error share."""
-    counts = ["requests", "errors", "le_0_1", "le_0_5", "le_1_0", "le_inf"]
-    total = partials.groupBy("job", "window_start").agg(*[F.sum(c).alias(c) for c in counts])
-    return total.select(
-        "job",
-        "window_start",
-        F.col("requests").cast("long"),
-        F.col("errors").cast("long"),
-        (F.lit(100.0) * F.col("errors") / F.col("requests")).alias("error_percent"),
-        *[F.col(c).cast("long") for c in counts[2:]],
-    )
+def sliding_metrics(slots: DataFrame, size_s: int = 300, slot_s: int = 30) -> DataFrame:
+    """Counts and error share per job and window [s, s + size_s), one starting with every slot, from one row per slot.
+
+    A slot's counts go to each window that holds it, so the requests themselves are never copied.
+    """
+    back = F.make_dt_interval(secs=F.lit(size_s - slot_s))
+    starts = F.sequence(F.col("slot_start") - back, F.col("slot_start"), F.make_dt_interval(secs=F.lit(slot_s)))
+    total = sum_counts(slots.withColumn("window_start", F.explode(starts)).drop("slot_start"), ["job", "window_start"])
+    share = (F.lit(100.0) * F.col("errors") / F.col("requests")).alias("error_percent")
+    return total.select("job", "window_start", "requests", "errors", share, "le_0_1", "le_0_5", "le_1_0", "le_inf")
 
 
 def stream_service_metrics(
@@ -237,10 +220,10 @@ def stream_service_metrics(
 ) -> DataFrame:
     """Sliding five-minute request counts, error share and latency buckets per job, every thirty seconds."""
     out = out or scratch_dir(spark, "stream-service-metrics")
-    partials = os.path.join(out, "partials")
+    partials, keys = os.path.join(out, "partials"), ["job", "slot_start"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partial(service_window_counts(batch), partials, batch_id)
+        add_counts(service_slot_counts(batch), partials, keys, batch_id)
 
     query = (
         read_stream(spark, root, "http_requests", max_files_per_trigger)
@@ -250,7 +233,10 @@ def stream_service_metrics(
         .start()
     )
     query.awaitTermination()
-    return merge_window_counts(read_batch_partials(spark, partials))
+    slots = read_counts(spark, partials, keys)
+    if slots is None:
+        slots = service_slot_counts(spark.createDataFrame([], TABLES["http_requests"]))
+    return sliding_metrics(slots)
 
 
 # ---------------------------------------------------------------- alarms
@@ -259,6 +245,9 @@ def stream_service_metrics(
 #: State of a change that was emitted and that late rows undid.
 WITHDRAWN = "WITHDRAWN"
 
+#: What the alarm's request counts are kept by.
+PERIOD = ["job", "period_start"]
+
 
 def alarm_verdicts(spark: SparkSession, path: str) -> DataFrame:
     """The newest verdict on each job and period of which a change was ever emitted: (job, period_start, state, error_percent)."""
@@ -272,13 +261,10 @@ def emit_alarm_changes(spark: SparkSession, state: str, closed_before_us: int |
     Late rows can add a change, undo one or alter its percentage.  Nothing emitted is rewritten: a correction is one more
     row for its job and period, and the newest row holds.
     """
-    partials = os.path.join(state, "partials")
     changes_path = os.path.join(state, "changes")
-    if not _exists(partials):
+    counts = read_counts(spark, os.path.join(state, "partials"), PERIOD)
+    if counts is None:
         return
-    counts = read_batch_partials(spark, partials).groupBy("job", "period_start").agg(
-        F.sum("requests").alias("requests"), F.sum("errors").alias("errors")
-    )
     changes = ts.error_rate_alarm(counts)
     closed = F.lit(True)
     if closed_before_us is not None:
@@ -311,7 +297,7 @@ def stream_alarms(
     lateness_us = int(lateness_hours * 3600 * 1_000_000)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partial(ts.error_rate_periods(batch), os.path.join(out, "partials"), batch_id)
+        add_counts(ts.error_rate_periods(batch), os.path.join(out, "partials"), PERIOD, batch_id)
         newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
         if newest is not None:
             emit_alarm_changes(spark, out, newest - lateness_us)

@@ -3,17 +3,52 @@ from pyspark.sql import functions as F
 
 from scorewatch.operators import timeseries as ts
 from scorewatch.sources import tables
-from scorewatch.streaming import jobs
+from scorewatch.streaming import jobs, partials
 
 
 def _rows(df, cols):
     return sorted(map(tuple, df.select(*cols).toPandas().astype(str).values.tolist()))
 
 
+def _windows(requests):
+    """The same metrics from every request copied into each of its windows."""
+    d = F.col("duration_s")
+    counts = requests.groupBy("job", F.window("ts", "300 seconds", "30 seconds").start.alias("window_start")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("status").startswith("5")).alias("errors"),
+        F.count_if(d <= 0.1).alias("le_0_1"), F.count_if(d <= 0.5).alias("le_0_5"), F.count_if(d <= 1).alias("le_1_0"), F.count(d).alias("le_inf"),
+    )
+    return counts.withColumn("error_percent", 100.0 * F.col("errors") / F.col("requests"))
+
+
+def test_counts_are_added_once_and_read_from_few_parts(spark, tmp_out, monkeypatch):
+    import os
+
+    monkeypatch.setattr(partials, "MERGED", 3)
+    keys, rows = ["k"], [[(f"k{i % 4}", i), ("hot", 1)] for i in range(11)]
+
+    def batch(i):
+        return spark.createDataFrame(rows[i], "k string, n long").coalesce(1)
+
+    assert partials.read_counts(spark, tmp_out, keys) is None
+    for i in range(11):
+        partials.add_counts(batch(i), tmp_out, keys, i)
+        if i == 8:
+            # As if stopped while merging: the merged part has files and no marker, and the batch is replayed.
+            top = os.path.join(tmp_out, "level=2", "part=0")
+            os.remove(os.path.join(top, os.listdir(top)[0], "_SUCCESS"))
+            assert len(partials.finished_parts(tmp_out)) == 3
+            partials.add_counts(batch(i), tmp_out, keys, i)
+        want = {}
+        for k, n in (r for part in rows[: i + 1] for r in part):
+            want[k] = want.get(k, 0) + n
+        assert {r["k"]: r["n"] for r in partials.read_counts(spark, tmp_out, keys).collect()} == want
+    assert len(partials.finished_parts(tmp_out)) == 3
+
+
 def test_stream_service_metrics_equals_batch(spark, small, tmp_out):
     streamed = jobs.stream_service_metrics(spark, small, tmp_out + "/s")
-    batch = jobs.merge_window_counts(jobs.service_window_counts(tables.read_table(spark, small, "http_requests")))
-    cols = ["job", "window_start", "requests", "errors", "le_0_1", "le_inf"]
+    batch = _windows(tables.read_table(spark, small, "http_requests"))
+    cols = ["job", "window_start", "requests", "errors", "error_percent", "le_0_1", "le_0_5", "le_1_0", "le_inf"]
     assert _rows(streamed, cols) == _rows(batch, cols)
 
 
@@ -52,7 +87,7 @@ def test_streams_with_late_rows_across_batches_equal_batch(spark, small, tmp_out
     assert _rows(streamed, cols) == _rows(batch, cols)
 
     metrics = jobs.stream_service_metrics(spark, root, tmp_out + "/s", max_files_per_trigger=1)
-    twin = jobs.merge_window_counts(jobs.service_window_counts(tables.read_table(spark, root, "http_requests")))
+    twin = _windows(tables.read_table(spark, root, "http_requests"))
     assert _rows(metrics, ["job", "window_start", "requests", "errors"]) == _rows(twin, ["job", "window_start", "requests", "errors"])
 
 
