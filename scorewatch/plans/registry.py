@@ -54,13 +54,22 @@ def evaluation(spark: SparkSession, root: str, min_improvement: float = 0.0) ->
     return reg.evaluate_candidates(best, reg.current_champion(_registry(spark, root)), min_improvement)
 
 
-def evaluation_job(spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime = DEFAULT_REGISTER_AS_OF) -> DataFrame:
-    """Write the evaluation report, publish the winners' metrics and register improved winners."""
+def evaluation_job(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    as_of: dt.datetime = DEFAULT_REGISTER_AS_OF,
+    min_improvement: float = 0.0,
+) -> DataFrame:
+    """Write the evaluation report, publish the winners' metrics and register improved winners.
+
+    A winner has improved when it beats the champion's ROC area by more than `min_improvement`.
+    """
     out = out or scratch_dir(spark, "evaluation")
     runs = _runs(spark, root)
     candidates = reg.latest_run_per_type(runs).cache()
     best = reg.select_best(candidates)
-    report = reg.evaluate_candidates(best, reg.current_champion(_registry(spark, root))).cache()
+    report = reg.evaluate_candidates(best, reg.current_champion(_registry(spark, root)), min_improvement).cache()
     listed = candidates.groupBy("experiment").agg(
         F.collect_list(F.struct("model_type", "run_id", "start_time", "roc_auc", "f1")).alias("candidates")
     )
@@ -72,9 +81,15 @@ def evaluation_job(spark: SparkSession, root: str, out: str | None = None, as_of
     )
 
 
-def register_model(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_REGISTER_AS_OF, out: str | None = None) -> DataFrame:
+def register_model(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.datetime = DEFAULT_REGISTER_AS_OF,
+    out: str | None = None,
+    min_improvement: float = 0.0,
+) -> DataFrame:
     """New pending registry versions for every improved winner, appended to a copy of the registry."""
-    rows = reg.new_versions(evaluation(spark, root), _registry(spark, root), as_of).cache()
+    rows = reg.new_versions(evaluation(spark, root, min_improvement), _registry(spark, root), as_of).cache()
     rows.write.mode("append").parquet(out or scratch_dir(spark, "registry-append"))
     return rows
 

@@ -57,8 +57,12 @@ def retrain_on_drift(
     experiment: str = "card-risk",
     as_of: dt.datetime | None = None,
     register_at: dt.datetime = DEFAULT_REGISTER_AS_OF,
+    min_improvement: float = 0.0,
 ) -> DataFrame:
-    """Run the drift check; on drift retrain, evaluate and register; return the recorded outcome row."""
+    """Run the drift check; on drift retrain, evaluate and register; return the recorded outcome row.
+
+    A new model is registered when it beats the champion's ROC area by more than `min_improvement`.
+    """
     use_utc(spark)
     out = out or scratch_dir(spark, "retraining")
     report = drift.drift_check(
@@ -83,7 +87,7 @@ def retrain_on_drift(
             tables.read_table(spark, root, "model_registry").write.parquet(registry_path)
             registry = tables._conform(spark.read.parquet(registry_path), MODEL_REGISTRY)
             best = reg.select_best(reg.latest_run_per_type(runs.where(F.col("experiment") == experiment)))
-            evaluation = reg.evaluate_candidates(best, reg.current_champion(registry)).cache()
+            evaluation = reg.evaluate_candidates(best, reg.current_champion(registry), min_improvement).cache()
             row = evaluation.first()
             new = reg.new_versions(evaluation, registry, register_at).cache()
             registered = new.first()

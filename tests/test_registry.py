@@ -64,3 +64,20 @@ def test_champion_matches_pandas(spark, data_root, scale):
             expected[group] = (int(top["version"]), 0.0 if auc is None or (isinstance(auc, float) and math.isnan(auc)) else auc)
     got = {r["model_group"]: (r["champion_version"], r["champion_roc_auc"]) for r in registry.current_champion(spark, root).collect()}
     assert got == expected
+
+
+def test_evaluation_job_registers_only_winners_that_clear_the_margin(spark, medium, tmp_out):
+    from scorewatch.plans import registry as jobs
+
+    plain = {r["experiment"]: r for r in jobs.evaluation_job(spark, medium, tmp_out + "/plain").collect()}
+    leads = sorted(r["best_score"] - r["champion_roc_auc"] for r in plain.values() if r["improved"])
+    assert leads and leads[0] > 0
+    margin = (leads[0] + leads[-1]) / 2
+    strict = {r["experiment"]: r for r in jobs.evaluation_job(spark, medium, tmp_out + "/strict", min_improvement=margin).collect()}
+    assert set(strict) == set(plain)
+    for name, row in strict.items():
+        assert row["improved"] == (row["best_score"] > row["champion_roc_auc"] + margin)
+    for out, rows in (("plain", plain), ("strict", strict)):
+        registered = {r["model_group"] for r in spark.read.parquet(f"{tmp_out}/{out}/registry").collect()}
+        assert registered == {name for name, r in rows.items() if r["improved"]}
+    assert sum(r["improved"] for r in strict.values()) < len(leads) or len(leads) == 1
