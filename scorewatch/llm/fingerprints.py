@@ -47,8 +47,10 @@ def near_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6)
 
     The bits are cut into `blocks`; two such fingerprints agree in all but `radius` of them.  For each choice of the
     others one table is joined on those blocks, so no pair is missed.  Nulls are ignored, and equal fingerprints count
-    once.
+    once.  There must be more blocks than `radius`, as no block needs to agree otherwise.
     """
+    if not 0 <= radius < blocks <= BITS:
+        raise ValueError(f"{blocks} blocks can't find fingerprints of {BITS} bits within {radius} bits")
     distinct = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     masks = [((1 << edges[i + 1]) - (1 << edges[i])) for i in range(blocks)]
