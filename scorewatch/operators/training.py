@@ -1,13 +1,13 @@
 """Training the candidate classifiers and the model bundle.
 
-All three candidates are `pyspark.ml` estimators, so each fit is distributed:
+Each fit is distributed over the partitions of its rows:
 
 * ``logistic_regression``: balanced class weights n / (2 * n_class) and an L2
   penalty with C = 1.  Spark minimises (1 / sum(w)) * sum(w * loss) +
   reg / 2 * |beta|^2 and sum(w) = n under balanced weights, so reg = 1 / n
   gives the same minimiser as sum(w * loss) + |beta|^2 / 2.
 * ``xgboost``: gradient-boosted trees on log-loss, depth 5, step 0.1, with
-  positives weighted 45 (Spark's first-order boosting stands in for XGBoost).
+  positives weighted 45 (first-order boosting stands in for XGBoost).
 * ``neural_net``: a 64-32 multilayer perceptron, unweighted.
 
 The bundle saves the fitted model with the scaler statistics, the input
@@ -25,7 +25,6 @@ import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
@@ -36,6 +35,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorewatch.operators.blocks import row_blocks
+from scorewatch.operators.boosting import BoostedTrees, fit_boosted_trees
 from scorewatch.operators.evaluation import apply_scaler, fit_scaler
 from scorewatch.schemas import MODEL_INPUTS
 
@@ -153,30 +154,6 @@ class LinearLogit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def gbt_estimator(
-    rounds: int = 200, depth: int = 5, step: float = 0.1, seed: int = 42, min_leaf_rows: int = 10
-) -> GBTClassifier:
-    """Boosted trees on log-loss.
-
-    `min_leaf_rows` stands in for XGBoost's regularisation (a minimum hessian
-    per leaf and an L2 penalty on leaf values), which Spark's first-order
-    boosting lacks: without it a depth-5 tree isolates single positives
-    weighted 45 and the model generalises poorly.
-    """
-    return GBTClassifier(
-        featuresCol="_features",
-        labelCol="_label",
-        weightCol="_weight",
-        maxIter=rounds,
-        maxDepth=depth,
-        stepSize=step,
-        seed=seed,
-        lossType="logistic",
-        checkpointInterval=10,
-        minInstancesPerNode=min_leaf_rows,
-    )
-
-
 def mlp_estimator(n_inputs: int, max_iter: int = 300, seed: int = 42) -> MultilayerPerceptronClassifier:
     return MultilayerPerceptronClassifier(
         featuresCol="_features",
@@ -187,23 +164,17 @@ def mlp_estimator(n_inputs: int, max_iter: int = 300, seed: int = 42) -> Multila
     )
 
 
-def in_fixed_order(rows: DataFrame, cols: Sequence[str], rows_per_partition: int = 50_000) -> DataFrame:
-    """`rows` in partitions and an order that depend on the rows alone.
-
-    Trees compare sums that depend on the order of their terms, so a refit on the same rows should add them alike.
-    """
-    partitions = rows.count() // rows_per_partition + 1
-    return rows.repartition(partitions, *cols).sortWithinPartitions(*cols)
-
-
 def fit_candidate(
     model_type: str,
     train: DataFrame,
     inputs: Sequence[str] = MODEL_INPUTS,
     label_col: str = "is_fraud",
     positive_weight: float = 45.0,
-) -> Model:
-    """Fit one candidate on standardised training rows, in the partitions that they come in."""
+) -> Model | LinearLogit | BoostedTrees:
+    """Fit one candidate on standardised training rows."""
+    if model_type == "xgboost":
+        blocks, _ = row_blocks(train, inputs, label_col)
+        return fit_boosted_trees(blocks, positive_weight=positive_weight)
     data = assemble(train, inputs).withColumn("_label", F.col(label_col).cast("double"))
     if model_type == "logistic_regression":
         data = balanced_weights(data, label_col).cache()
@@ -212,12 +183,6 @@ def fit_candidate(
         b0, coefs = newton_polish(data, inputs, warm.intercept, warm.coefficients.toArray().tolist())
         data.unpersist()
         return LinearLogit(b0, coefs, list(inputs))
-    if model_type == "xgboost":
-        data = data.withColumn("_weight", F.when(F.col(label_col) == 1, F.lit(positive_weight)).otherwise(F.lit(1.0)))
-        data = in_fixed_order(data, [*inputs, label_col]).cache()
-        model = gbt_estimator().fit(data)
-        data.unpersist()
-        return model
     if model_type == "neural_net":
         data = data.cache()
         model = mlp_estimator(len(inputs)).fit(data)
@@ -228,7 +193,7 @@ def fit_candidate(
 
 def predict_proba(model, df: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, out: str = "fraud_probability") -> DataFrame:
     """Add the class-1 probability of `model` for already standardised inputs."""
-    if isinstance(model, LinearLogit):
+    if isinstance(model, LinearLogit | BoostedTrees):
         return df.withColumn(out, model.probability(inputs))
     tag = os.urandom(4).hex()
     prob, raw, pred = f"_prob_{tag}", f"_raw_{tag}", f"_pred_{tag}"
@@ -260,13 +225,16 @@ class ModelBundle:
 
     def save(self, path: str) -> None:
         """Write the model and a metadata document (scaler, input order, metrics) under `path`."""
-        linear = None
+        linear = trees = None
         if isinstance(self.model, LinearLogit):
             linear = {"intercept": self.model.intercept, "coefficients": self.model.coefficients}
+        elif isinstance(self.model, BoostedTrees):
+            trees = self.model.to_dict()
         else:
             self.model.write().save(os.path.join(path, "model"))
         meta = {
             "linear": linear,
+            "trees": trees,
             "model_type": self.model_type,
             "inputs": self.inputs,
             "scaler": {c: list(v) for c, v in self.scaler.items()},
@@ -283,6 +251,8 @@ class ModelBundle:
         meta = json.loads(spark.read.text(os.path.join(path, "bundle")).first()[0])
         if meta.get("linear"):
             model = LinearLogit(meta["linear"]["intercept"], meta["linear"]["coefficients"], meta["inputs"])
+        elif meta.get("trees"):
+            model = BoostedTrees.from_dict(meta["trees"])
         else:
             model = _MODEL_CLASSES[meta["model_type"]].load(os.path.join(path, "model"))
         return cls(
