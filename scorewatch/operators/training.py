@@ -8,7 +8,7 @@ Each fit is distributed over the partitions of its rows:
   gives the same minimiser as sum(w * loss) + |beta|^2 / 2.
 * ``xgboost``: gradient-boosted trees on log-loss, depth 5, step 0.1, with
   positives weighted 45 (first-order boosting stands in for XGBoost).
-* ``neural_net``: a 64-32 multilayer perceptron, unweighted.
+* ``neural_net``: a 64-32 multilayer perceptron, unweighted, fitted by L-BFGS.
 
 The bundle saves the fitted model with the scaler statistics, the input
 order and the metrics, so scoring needs nothing else.
@@ -32,12 +32,14 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewatch.operators.blocks import row_blocks
 from scorewatch.operators.boosting import BoostedTrees, fit_boosted_trees
 from scorewatch.operators.evaluation import apply_scaler, fit_scaler
+from scorewatch.operators.network import fit_network
 from scorewatch.schemas import MODEL_INPUTS
 
 MODEL_TYPES = ["logistic_regression", "xgboost", "neural_net"]
@@ -164,6 +166,17 @@ def mlp_estimator(n_inputs: int, max_iter: int = 300, seed: int = 42) -> Multila
     )
 
 
+def _fit_mlp(data: DataFrame, inputs: Sequence[str], label_col: str) -> MultilayerPerceptronClassificationModel:
+    """The network of `mlp_estimator`, which supplies the first weights and holds the fitted ones; the fit runs on blocks of rows."""
+    estimator, one_row = mlp_estimator(len(inputs)), data.limit(1).cache()
+    start = estimator.copy({estimator.maxIter: 0}).fit(one_row).weights.toArray()
+    blocks, n = row_blocks(data, inputs, label_col)
+    weights = fit_network(blocks, n, estimator.getLayers(), start, estimator.getMaxIter(), estimator.getTol())
+    model = estimator.copy({estimator.maxIter: 0, estimator.initialWeights: Vectors.dense(weights)}).fit(one_row)
+    one_row.unpersist()
+    return model
+
+
 def fit_candidate(
     model_type: str,
     train: DataFrame,
@@ -184,10 +197,7 @@ def fit_candidate(
         data.unpersist()
         return LinearLogit(b0, coefs, list(inputs))
     if model_type == "neural_net":
-        data = data.cache()
-        model = mlp_estimator(len(inputs)).fit(data)
-        data.unpersist()
-        return model
+        return _fit_mlp(data, inputs, label_col)
     raise ValueError(f"unknown model type {model_type!r}")
 
 
