@@ -155,7 +155,7 @@ def fit_candidates(
     """The same for complete rows whose column `split` already says 'train' or 'validation'."""
     model_types = model_types or tr.MODEL_TYPES
     scaled = ev.apply_scaler(split, stats).cache()
-    train = scaled.where(F.col("split") == "train").cache()
+    train = scaled.where(F.col("split") == "train")
     validation = scaled.where(F.col("split") == "validation")
     sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     rows, runs, bundles = [], [], {}
@@ -178,6 +178,7 @@ def fit_candidates(
             (run_id, model_type, sizes.get("train", 0), sizes.get("validation", 0), len(MODEL_INPUTS),
              metrics["accuracy"], metrics["precision"], metrics["recall"], metrics["f1"], metrics["roc_auc"])
         )
+    scaled.unpersist()
     spark.createDataFrame(runs, RUN_SCHEMA).write.mode("append").parquet(runs_path)
     result = spark.createDataFrame(
         rows,
