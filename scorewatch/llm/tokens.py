@@ -7,8 +7,10 @@ many pieces are known from other words.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -27,6 +29,7 @@ PIECE = 1 << 20
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 WRITTEN = {i: i for i in _PRINTED} | dict(zip(sorted(set(range(256)) - _PRINTED), range(0x100, 0x200)))
+_BYTES = "".join(chr(WRITTEN[i]) for i in range(256))
 
 #: White space as tokenizers see it, and a word with what is before it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -91,6 +94,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.words = Recent(KEPT_WORDS, self._word)
         self.pieces = Recent(KEPT_PIECES, self._piece)
         self.tokens = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
@@ -117,10 +121,16 @@ class Encoder:
         self.pieces.renew()
 
     def _word(self, key: str) -> bytes:
+        letters = key.rstrip(string.punctuation)
+        if letters.isalpha():
+            # Most words: a piece of letters with the space before it, then one of punctuation.
+            word = self.pieces[" " + letters]
+            return word if len(letters) == len(key) else word + self.pieces[key[len(letters) :]]
         return b"".join(map(self.pieces.__getitem__, _PIECES.findall(spelled(key))))
 
     def _piece(self, piece: str) -> bytes:
-        return b"".join([self.tokens[t.id] for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(WRITTEN))])
+        written, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTES)
+        return b"".join([self.tokens[t.id] for t in self.model.tokenize(written)])
 
 
 def encoder_for(content: str) -> Encoder:

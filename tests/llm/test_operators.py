@@ -269,3 +269,20 @@ def test_known_words_give_the_ids_of_whole_texts():
     texts = ["", " ", "it's  so\n\nodd \n x", "<|endoftext|> is text"]
     texts += ["".join(pick.choices(" \n\t aé'sd1.  \x1c\x85 　Ġ中½_", k=pick.randint(1, 40))) for _ in range(5000)]
     assert list(encoder.encode(texts)) == encoder.ids(texts)
+
+
+def test_plain_words_are_encoded_without_searching_for_pieces(monkeypatch):
+    with open(tokens.tokenizer_file(), encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read())
+    # Made-up words; only the first one has no space before it.
+    text = "One straße, naïve!? 中文. it_ x*** y' (end"
+    searched = []
+
+    class Pattern:
+        def findall(self, word, pattern=tokens._PIECES):
+            searched.append(word)
+            return pattern.findall(word)
+
+    monkeypatch.setattr(tokens, "_PIECES", Pattern())
+    assert list(encoder.encode([text])) == encoder.ids([text])
+    assert searched == ["One", " (end"]
